@@ -22,8 +22,9 @@ KEY = ["user_id", "item_id"]
 CURRENT_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "rating_id"]
 
 
-def is_valid_event(rating: Column = F.col("rating")) -> Column:
-    return rating.isNull() | rating.between(MIN_RATING, MAX_RATING)
+def is_valid_event(rating: Column | None = None) -> Column:
+    r = F.col("rating") if rating is None else rating
+    return r.isNull() | r.between(MIN_RATING, MAX_RATING)
 
 
 def latest_events(events: DataFrame) -> DataFrame:
