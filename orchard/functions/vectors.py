@@ -53,3 +53,16 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
         lambda acc, c: F.when(c["d"] < acc["d"], c).otherwise(acc),
     )
     return F.struct(best["cluster"].alias("cluster"), best["d"].alias("sq_distance"))
+
+
+def sparse_to_dense(size: int, indices: Column, values: Column) -> Column:
+    """A dense array<double> of length ``size`` from 0-based sparse entries.
+
+    ``indices`` and ``values`` should be plain columns: each position looks its index up
+    with ``array_position``.
+    """
+    def at(i):
+        pos = F.array_position(indices, i)
+        return F.when(pos > 0, F.element_at(values, pos.cast("int"))).otherwise(F.lit(0.0))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), at)

@@ -30,11 +30,11 @@ GRID_POINTS = 2001
 
 
 def count_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return valid(L.parse_count_lines(L.read_lines(spark, tables, "count_lines")))
+    return valid(spark, L.parse_count_lines(L.read_lines(spark, tables, "count_lines")), "count_lines")
 
 
 def observation_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return valid(L.parse_observation_lines(L.read_lines(spark, tables, "observation_lines")))
+    return valid(spark, L.parse_observation_lines(L.read_lines(spark, tables, "observation_lines")), "observation_lines")
 
 
 def naive_bayes_model(spark: SparkSession, tables: str) -> DataFrame:

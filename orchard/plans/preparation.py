@@ -31,16 +31,20 @@ GIVEN_CENTRES = [(0, 0, 0, 0, 0), (9, 9, 9, 9, 9), (0, 9, 0, 9, 0)]
 GIVEN_DROPOUT = 0.2
 
 
-def valid(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("_ok")).drop("_ok", "value")
+def valid(spark: SparkSession, parsed: DataFrame, name: str) -> DataFrame:
+    """Valid rows of ``parsed``, written once (with the quarantined lines) and read back.
+
+    Writing evaluates the parse a single time; every later pass reads typed columns.
+    """
+    return L.scan(spark, parsed, name).rows
 
 
 def dense_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return valid(L.parse_dense_lines(L.read_lines(spark, tables, "dense_lines")))
+    return valid(spark, L.parse_dense_lines(L.read_lines(spark, tables, "dense_lines")), "dense_lines")
 
 
 def point_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return valid(L.parse_point_lines(L.read_lines(spark, tables, "point_lines")))
+    return valid(spark, L.parse_point_lines(L.read_lines(spark, tables, "point_lines")), "point_lines")
 
 
 def keyed_train_test_split(spark: SparkSession, tables: str) -> DataFrame:
