@@ -265,3 +265,39 @@ SELECT user_id, item_id, score,
        row_number() OVER (ORDER BY user_id, round(score, 6), item_id) AS position
 FROM unseen
 """
+
+
+# ---- approximate per-item statistics ----------------------------------------------
+
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
+SKETCH_RSD = 0.01
+# Items whose sketch estimate is at most this are recounted exactly.
+EXACT_BELOW = 200
+
+
+def approx_distinct_raters_per_item(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct raters per item: a HyperLogLog++ sketch, exact for small items.
+
+    Every item gets a sketch estimate (fixed memory per item, merged across tasks, and
+    blind to repeated events). Items whose estimate is small are recounted exactly from
+    their distinct (item, user) pairs, which are few by construction.
+    """
+    events = rating_events(spark, tables).select("item_id", "user_id")
+    approx = events.groupBy("item_id").agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("approx_raters"))
+    small = approx.where(F.col("approx_raters") <= EXACT_BELOW).select("item_id")
+    exact = (
+        events.join(small, "item_id", "left_semi")
+        .groupBy("item_id")
+        .agg(F.countDistinct("user_id").alias("exact"))
+    )
+    return approx.join(exact, "item_id", "left").select(
+        "item_id", F.coalesce("exact", "approx_raters").cast("bigint").alias("approx_raters")
+    )
+
+
+def approx_item_rating_median(spark: SparkSession, tables: str) -> DataFrame:
+    """Median current rating per item from a bounded-size quantile summary."""
+    return current(spark, tables).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.percentile_approx("rating", 0.5, 10000).alias("approx_median"),
+    )
