@@ -18,7 +18,7 @@ from orchard.operators.ordering import with_global_position
 from orchard.plans.scans import SCAN_PREF_LINES_SQL
 from orchard.sources import lines as L
 from orchard.sources.keyed_table import LatestRatingsTable
-from orchard.sources.storage import read_table, run_folder
+from orchard.sources.storage import materialize, read_table, run_folder
 
 RATING_COLUMNS = ["rating_id", "user_id", "item_id", "rating", "rated_at", "ingested_at", "source"]
 
@@ -28,8 +28,12 @@ def rating_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def current(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows of the current ratings, computed from the events."""
-    return R.current_ratings(rating_events(spark, tables))
+    """Rows of the current ratings, computed from the events once and written to a table.
+
+    Jobs read them several times (similarities, scoring, the seen-item filter); the
+    written table fixes them and cuts the lineage back to the events.
+    """
+    return materialize(spark, R.current_ratings(rating_events(spark, tables)), run_folder(spark, "current") + "/rows")
 
 
 def current_ratings(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,7 +109,7 @@ def recommend_for_users(spark: SparkSession, tables: str, users: DataFrame | Non
     rows of the recommendation over all users.
     """
     events = rating_events(spark, tables)
-    prefs = R.as_prefs(R.current_ratings(events))
+    prefs = R.as_prefs(current(spark, tables))
     chosen = recently_active_users(events) if users is None else users
     return REC.recommend(prefs, SIM.cooccurrence(prefs), 30, users=chosen)
 
@@ -123,7 +127,7 @@ def order_prefs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_part_top30(spark: SparkSession, tables: str) -> DataFrame:
-    prefs = order_prefs(spark, tables)
+    prefs = materialize(spark, order_prefs(spark, tables), run_folder(spark, "customer_part_top30") + "/prefs")
     return REC.recommend(prefs, SIM.cooccurrence(prefs), 30)
 
 

@@ -56,3 +56,25 @@ def test_scan_writes_quarantine_and_keeps_every_line(spark):
     assert scan.rows.count() == 3
     assert sorted(r["value"] for r in scan.quarantine.collect()) == ["", "bad"]
     assert scan.rows.count() + scan.quarantine.count() == len(values)
+
+
+def test_text_files_round_trip_with_line_numbers(spark, tmp_path):
+    from orchard.sources.text_files import read_text_lines
+
+    # Made-up file contents: blank lines, a carriage return, spaces and non-ASCII text.
+    files = {
+        "a.txt": [f"line {i} " + "x" * (i % 7) for i in range(200)] + ["", "tail\r", "  ", "é ﬁ 猫"],
+        "b.txt": ["only", "", "two lines"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file"].rsplit("/", 1)[-1], {})[r["line_no"]] = r["value"]
+    for name, lines in files.items():
+        assert by_file[name] == {i + 1: v for i, v in enumerate(lines)}
