@@ -120,3 +120,15 @@ def test_scoring_plan_has_no_cartesian_product_or_python(spark):
     prefs = prefs_df(spark, BINARY)
     plan = REC.recommend(prefs, SIM.cooccurrence(prefs), 30)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_broadcast_and_join_scoring_give_the_same_rows(spark):
+    rows = BINARY + [(7, 9), (8, 1), (8, 2), (8, 3), (8, 4)]  # user 7 has no candidates; user 8 has seen all
+    prefs = prefs_df(spark, [(u, i, 1.0 + (u * i) % 3) for u, i in rows])
+    sims = SIM.cooccurrence(prefs)
+    a = sorted(REC.recommend(prefs, sims, 2).collect())
+    b = sorted(REC.recommend(prefs, sims, 2, max_broadcast=0).collect())
+    assert len(a) == len(b) and all(
+        x[:2] == y[:2] and math.isclose(x[2], y[2]) and x[3] == y[3] for x, y in zip(a, b)
+    )
+    assert not any(r[0] in ("7", "8") for r in a)
