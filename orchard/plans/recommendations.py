@@ -148,7 +148,7 @@ def cf_cooccurrence_top30_job(spark: SparkSession, tables: str) -> DataFrame:
 def recommend_all_unseen_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """Every unseen candidate of every user, numbered in (user, score ascending, item) order."""
     prefs = pref_scan(spark, tables, "recommend_all_unseen_sorted")
-    scored = REC.score_unseen(prefs, SIM.cooccurrence(prefs))
+    scored = REC.unseen_scores(prefs, SIM.cooccurrence(prefs))
     order = [F.col("user_id"), F.round(F.col("score"), REC.SCORE_DECIMALS), F.col("item_id")]
     return with_global_position(spark, scored, order).select("user_id", "item_id", "score", "position")
 
