@@ -132,3 +132,15 @@ def test_broadcast_and_join_scoring_give_the_same_rows(spark):
         x[:2] == y[:2] and math.isclose(x[2], y[2]) and x[3] == y[3] for x, y in zip(a, b)
     )
     assert not any(r[0] in ("7", "8") for r in a)
+
+
+def test_blocked_broadcast_scoring_is_exact(spark):
+    rows = BINARY + [(7, 9), (8, 1), (8, 2), (8, 3), (8, 4), (9, 5), (9, 1), (10, 5), (10, 3)]
+    prefs = prefs_df(spark, [(u, i, 1.0 + (u * i) % 3) for u, i in rows])
+    sims = SIM.cooccurrence(prefs)
+    whole = sorted(REC.recommend(prefs, sims, 2).collect())
+    blocked = sorted(REC.recommend_broadcast(prefs, sims, 2, max_entries=3).collect())
+    joined = sorted(REC.recommend(prefs, sims, 2, max_broadcast=0).collect())
+    for other in (blocked, joined):
+        assert [r[:2] + (r[3],) for r in other] == [r[:2] + (r[3],) for r in whole]
+        assert all(math.isclose(x[2], y[2]) for x, y in zip(other, whole))
