@@ -2,8 +2,8 @@
 
 Each step is one Spark job over the cached training rows: the current weights travel with
 the task (they are model-sized), every task sums its rows' gradient contributions over
-Arrow batches with NumPy, a JVM aggregate adds the partial sums, and only the summed
-gradient reaches the driver, which updates the weights. The plan has the same shape at
+Arrow batches with NumPy, the partial sums are added (see :mod:`orchard.operators.partials`),
+and only the summed gradient reaches the driver, which updates the weights. The plan has the same shape at
 every step, so nothing is re-planned or re-compiled but the weights. Step ``t`` (from 1) uses rate ``step / sqrt(t)``; from the second step on, the
 loop stops after an update whose change has length below ``tol * max(|w|, 1)``.
 
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.vectors import dot, lit_array, sparse_dot
+from orchard.operators.partials import sum_partials
 
 
 @dataclass
@@ -57,21 +58,9 @@ def _converged(t: int, old: np.ndarray, new: np.ndarray, tol: float) -> bool:
 
 
 def _sum_partials(data: DataFrame, step_fn, width: int) -> tuple[np.ndarray, float]:
-    """Sum ``step_fn``'s per-batch ``(g array, loss)`` rows over all tasks.
-
-    ``step_fn`` maps Arrow record batches to partial sums; the partials are added by a JVM
-    aggregate, so the driver receives one vector per step however many tasks ran.
-    """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
-    parts = data.mapInArrow(step_fn, "g array<double>, loss double")
-    row = parts.select(array_to_vector("g").alias("g"), "loss").agg(
-        Summarizer.sum(F.col("g")).alias("g"), F.sum("loss").alias("loss")
-    ).first()
-    if row is None or row["g"] is None:
-        return np.zeros(width), 0.0
-    return row["g"].toArray(), float(row["loss"] or 0.0)
+    """Sum ``step_fn``'s per-batch rows ``[loss, g...]`` over all tasks."""
+    total = sum_partials(data, step_fn, width + 1)
+    return total[1:], float(total[0])
 
 
 def _dense_block(batch, width: int):
@@ -97,7 +86,7 @@ def _least_squares_step(w: np.ndarray, width: int):
             r = x @ w - y
             g += x.T @ r
             loss += float(r @ r)
-        yield pa.RecordBatch.from_pydict({"g": [g.tolist()], "loss": [loss]})
+        yield pa.RecordBatch.from_pydict({"v": [[loss] + g.tolist()]})
 
     return step
 
@@ -141,7 +130,7 @@ def _svm_step(w: np.ndarray, width: int):
             margin = z * np.bincount(row_of, weights=val * w[idx], minlength=b.num_rows)
             active = (margin < 1.0)[row_of]
             g += np.bincount(idx[active], weights=(z[row_of] * val)[active], minlength=width)
-        yield pa.RecordBatch.from_pydict({"g": [g.tolist()], "loss": [0.0]})
+        yield pa.RecordBatch.from_pydict({"v": [[0.0] + g.tolist()]})
 
     return step
 

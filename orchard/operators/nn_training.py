@@ -3,8 +3,8 @@ dropout and input masking).
 
 Training is a sequence of small synchronous steps. For every mini-batch one Spark job
 runs the forward and backward pass over the batch's rows in Arrow batches with NumPy,
-using the current weights shipped with the task, and a JVM aggregate adds the partial
-sums; the driver only sees one model-sized vector per step and applies the update.
+using the current weights shipped with the task, and the partial sums are added (see
+:mod:`orchard.operators.partials`); the driver applies the update.
 With a sparsity penalty a first pass per batch measures the hidden units' mean
 activations, because the penalty uses the running mean updated from the current batch.
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import neural as NN
+from orchard.operators.partials import sum_partials
 from orchard.operators.prepare import batch_of, n_batches
 
 TANH_A = 1.7159
@@ -167,14 +168,7 @@ def _batch_arrays(batch, width):
 
 
 def _sum_vectors(df: DataFrame, fn, size: int) -> np.ndarray:
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
-    parts = df.mapInArrow(fn, "v array<double>")
-    row = parts.select(array_to_vector("v").alias("v")).agg(Summarizer.sum(F.col("v")).alias("v")).first()
-    if row is None or row["v"] is None:
-        return np.zeros(size)
-    return row["v"].toArray()
+    return sum_partials(df, fn, size)
 
 
 def _activation_task(ws, cfg: TrainConfig, epoch: int, width: int):
