@@ -94,3 +94,46 @@ def vector_mean(df: DataFrame, width: int) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.array(*[F.avg(F.col("features")[j]) for j in range(width)]).alias("mean"),
     )
+
+
+# ---- labelled samples of test surfaces ---------------------------------------------
+
+TARGETS = ("sphere", "rosenbrock", "rastrigin")
+
+
+def surface_value(x: Column, target: str) -> Column:
+    """The target function of an array<double> point.
+
+    sphere: sum x_i^2; rosenbrock: sum over i < d-1 of 100 (x_{i+1} - x_i^2)^2 + (x_i - 1)^2;
+    rastrigin: sum x_i^2 - 10 cos(2 pi x_i) + 10.
+    """
+    def total(arr: Column) -> Column:
+        return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
+
+    if target == "sphere":
+        return total(F.transform(x, lambda v: v * v))
+    if target == "rastrigin":
+        return total(F.transform(x, lambda v: v * v - F.lit(10.0) * F.cos(F.lit(2.0) * F.pi() * v) + F.lit(10.0)))
+    if target == "rosenbrock":
+        head = F.slice(x, 1, F.size(x) - 1)
+        tail = F.slice(x, 2, F.size(x) - 1)
+        terms = F.zip_with(head, tail, lambda a, b: F.lit(100.0) * (b - a * a) * (b - a * a) + (a - F.lit(1.0)) * (a - F.lit(1.0)))
+        return total(terms)
+    raise ValueError(f"target must be one of {TARGETS}")
+
+
+def sample_surface(spark, n_rows: int, n_features: int, low: float, high: float, target: str,
+                   seed: int, partitions: int | None = None) -> DataFrame:
+    """``id, label, features``: points drawn uniformly in [low, high) with the target as label.
+
+    Every coordinate is a keyed draw on (seed, id, position), so the table is the same for
+    any number of partitions.
+    """
+    ids = spark.range(0, n_rows, numPartitions=partitions) if partitions else spark.range(0, n_rows)
+    feats = F.transform(
+        F.sequence(F.lit(0), F.lit(n_features - 1)),
+        lambda j: keyed_uniform(seed, [F.col("id"), j]) * F.lit(high - low) + F.lit(low),
+    )
+    return ids.select("id", feats.alias("features")).select(
+        "id", surface_value(F.col("features"), target).alias("label"), "features"
+    )

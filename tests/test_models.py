@@ -135,3 +135,17 @@ def test_frequent_itemsets_match_brute_force(spark):
     df = spark.createDataFrame([(sorted(b),) for b in baskets], "items array<string>")
     got = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(df, 0.2).collect()}
     assert got == _brute_force_itemsets(baskets, 0.2)
+
+
+def test_surface_targets_and_sampler(spark):
+    from orchard.operators.prepare import sample_surface, surface_value
+
+    df = spark.createDataFrame([([1.0, 2.0],)], "features array<double>")
+    got = df.select(*[surface_value(F.col("features"), t).alias(t) for t in ("sphere", "rosenbrock", "rastrigin")]).first()
+    assert math.isclose(got["sphere"], 5.0) and math.isclose(got["rosenbrock"], 100.0)
+    assert math.isclose(got["rastrigin"], 5.0, abs_tol=1e-9)
+    a = sample_surface(spark, 200, 5, -10.0, 10.0, "sphere", seed=3, partitions=1).orderBy("id").collect()
+    b = sample_surface(spark, 200, 5, -10.0, 10.0, "sphere", seed=3, partitions=7).orderBy("id").collect()
+    assert a == b
+    assert all(-10.0 <= v < 10.0 for r in a for v in r["features"])
+    assert all(math.isclose(r["label"], sum(v * v for v in r["features"])) for r in a)
