@@ -18,7 +18,6 @@ from orchard.operators.prepare import keyed_split
 from orchard.plans.preparation import valid
 from orchard.plans.scans import SCAN_COUNT_LINES_SQL, SCAN_OBSERVATION_LINES_SQL
 from orchard.sources import lines as L
-from orchard.sources.storage import run_folder
 
 COUNT_WIDTH = 12
 BAYES_SPLIT = ((0.6, 0.4), 132)
