@@ -2,7 +2,7 @@
 
 Reading: each archive file is one partition. A record's headers are parsed first; filters on
 ``type`` and on the other header columns are pushed into the source, and the payload of a
-record that they exclude is skipped, not decoded. ``load(...)`` accepts a file or a folder,
+record that they exclude is skipped, not decoded. The path may be a file or a folder,
 compressed (``.warc.gz``) or not. With option ``payloads`` set to ``false`` no payload is
 decoded at all.
 
@@ -21,6 +21,7 @@ all ids of its payload are null.
 from __future__ import annotations
 
 import gzip
+import io
 import json
 import re
 import struct
@@ -140,7 +141,8 @@ def read_records(file, wanted) -> Iterator[tuple[dict[str, str], bytes | None]]:
     file.seek(0)
     if start[:4] == b"\x1f\x8b\x08\x04" and start[12:14] == b"sl":
         return _measured_members(file, wanted)
-    return _plain_records(gzip.GzipFile(fileobj=file) if start[:2] == b"\x1f\x8b" else file, wanted)
+    plain = gzip.GzipFile(fileobj=file) if start[:2] == b"\x1f\x8b" else io.BufferedReader(file)
+    return _plain_records(plain, wanted)
 
 
 @dataclass
@@ -237,6 +239,20 @@ def register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
+def read_archives(spark: SparkSession, path: str, **headers: str) -> DataFrame:
+    """The records of an archive whose headers have the given values, such as
+    ``type="response"``.
+
+    Each call loads the archive anew: Spark keeps pushed filters with a loaded source, so one
+    loaded table must not be read with different filters.
+    """
+    register(spark)
+    records = spark.read.format("warc").load(path)
+    for column, value in headers.items():
+        records = records.where(F.col(column) == value)
+    return records
+
+
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
     id_column: str = "page_id", uri_column: str = "url", payload_column: str = "html",
@@ -295,7 +311,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     digest = F.when(F.col("payload").isNull(), F.substring_index("payload_digest", ":", -1)).otherwise(
         _base32("payload_sha1")
     )
-    return spark.read.format("warc").load(f"{folder}/archives").withColumn("payload_sha1", F.sha1("payload")).select(
+    return read_archives(spark, f"{folder}/archives").withColumn("payload_sha1", F.sha1("payload")).select(
         page("record_id").alias("page_id"),
         F.coalesce(F.octet_length("payload"), F.col("payload_length")).cast("long").alias("payload_bytes"),
         digest.alias("payload_digest"),
