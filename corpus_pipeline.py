@@ -18,7 +18,7 @@ from orchard.sources.storage import materialize, read_table, run_folder
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Reject short, repetitive and depleted documents; remove boilerplate lines from the rest."""
-    return quality_rules.keep_good(docs, run_folder(spark, "pipeline-quality-rules") + "/profiles")
+    return quality_rules.keep_good(docs, run_folder(spark, "pipeline-quality-rules"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -76,7 +76,8 @@ def features(text: str | None) -> Iterator[np.ndarray]:
     """Vector numbers of all words, word pairs and n-grams, in one or more arrays."""
     data = (text or "").encode()
     for begin in range(0, len(data), BYTES_AT_ONCE - 2):
-        yield _piece_features(np.frombuffer(b" " + data[begin : begin + BYTES_AT_ONCE - 2] + b" ", np.uint8))
+        piece = b" " + data[begin : begin + BYTES_AT_ONCE - 2] + b" "
+        yield _piece_features(np.frombuffer(piece.ljust(max(NGRAMS)), np.uint8))
 
 
 @dataclass

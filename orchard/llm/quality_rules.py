@@ -7,10 +7,11 @@ and hashed, and the distinct documents that hold it are counted. A line above th
 boilerplate and is removed; a document that loses most of its words that way is depleted and
 rejected.
 
-Copies and near copies of one document share all their lines, which would make the whole
-text look like boilerplate. So a document counts by the smallest hash among its lines, a sign
-that copies have in common, and a line is boilerplate only if most documents that hold it
-differ in that sign. Removing copies is left to de-duplication.
+Copies and near copies of one document share their lines, which would make the whole text
+look like boilerplate. So documents are told apart by two signs that copies have in common:
+the smallest and the largest hash among their three-word windows. A line is boilerplate only
+if the documents that hold it have many different signs. Removing copies is left to
+de-duplication.
 
 All steps are DataFrame operations. Null texts have no words and are rejected. Rows with a
 null host form a host of their own; rows with null or repeated ids are judged one by one.
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orchard.llm.joins import broadcast_if_small
 from orchard.sources.storage import materialize, read_table, run_folder
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -29,6 +31,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Differing documents of a host that may share a line before it counts as boilerplate.
 MAX_LINE_DOCUMENTS = 20
+# Different signs among documents that share boilerplate, in percent; near copies stay far below.
+MIN_DIFFERENT_PERCENT = 20
 # A document that loses more of its words than this is depleted.
 MAX_REMOVED_PERCENT = 70
 
@@ -76,6 +80,8 @@ def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str)
     return ordered.select(
         "row", "id", "host",
         F.xxhash64("text").alias("text_hash"),
+        F.array_min("windows").alias("low"),
+        F.array_max("windows").alias("high"),
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -87,31 +93,48 @@ def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str)
     )
 
 
-def boilerplate_lines(profiles: DataFrame, max_line_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """(host, hash) of the lines that too many differing documents of a host share."""
-    held = profiles.select(
-        "host", F.array_min("lines.hash").alias("sign"), F.explode(F.array_distinct("lines.hash")).alias("hash")
+def boilerplate_lines(profiles: DataFrame, folder: str, max_line_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
+    """(host, hash) of the lines that too many differing documents of a host share.
+
+    Lines are counted first; signs are compared only for those above the limit, which go to
+    ``folder``.
+    """
+    held = profiles.select("host", "low", "high", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    common = materialize(
+        profiles.sparkSession,
+        held.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")).where(
+            F.col("documents") > max_line_documents
+        ),
+        folder,
+    )
+    signs = _on_line(held, common).groupBy("c.host", "c.hash", "c.documents").agg(
+        ((F.approx_count_distinct("d.low") + F.approx_count_distinct("d.high")) / 2).alias("signs")
     )
-    by_sign = held.groupBy("host", "hash", "sign").agg(F.count(F.lit(1)).alias("n"))
-    return by_sign.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("signs"), F.sum("n").alias("documents")).where(
-        (F.col("signs") > max_line_documents) & (2 * F.col("signs") > F.col("documents"))
+    return signs.where(
+        (F.col("signs") > max_line_documents) & (100 * F.col("signs") > MIN_DIFFERENT_PERCENT * F.col("documents"))
     ).select("host", "hash")
 
 
+def _on_line(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join ``documents`` as d with ``lines`` as c on host and line hash; hosts may be null."""
+    same = F.col("d.host").eqNullSafe(F.col("c.host")) & (F.col("d.hash") == F.col("c.hash"))
+    return documents.alias("d").join(broadcast_if_small(lines).alias("c"), same)
+
+
 def assess(
     docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
     max_line_documents: int = MAX_LINE_DOCUMENTS,
 ) -> DataFrame:
     """The counts of every row with ``base_failed``, ``kept``, and ``removed``: the hashes of
-    its boilerplate lines. Profiles go to ``folder``, which must be new."""
-    profiles = materialize(docs.sparkSession, profile(docs, id_column, text_column, host_column), folder)
-    boilerplate = boilerplate_lines(profiles, max_line_documents)
-    lines = profiles.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
-    found = lines.alias("l").join(
-        boilerplate.alias("b"), F.col("l.host").eqNullSafe(F.col("b.host")) & (F.col("l.hash") == F.col("b.hash"))
+    its boilerplate lines. Intermediate tables go below ``folder``, which must be new."""
+    spark = docs.sparkSession
+    profiles = materialize(spark, profile(docs, id_column, text_column, host_column), f"{folder}/profiles")
+    boilerplate = materialize(
+        spark, boilerplate_lines(profiles, f"{folder}/common", max_line_documents), f"{folder}/boilerplate"
     )
-    removed = found.groupBy("l.row").agg(
-        F.sum("l.n_words").alias("removed_words"), F.collect_set("l.hash").alias("removed")
+    lines = profiles.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
+    removed = _on_line(lines, boilerplate).groupBy("d.row").agg(
+        F.sum("d.n_words").alias("removed_words"), F.collect_set("d.hash").alias("removed")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     depleted = 100 * F.coalesce("removed_words", F.lit(0)) > MAX_REMOVED_PERCENT * F.col("n_words")
@@ -149,6 +172,6 @@ def keep_good(
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Text counts and verdict of every document."""
-    return assess(read_table(spark, tables, "documents"), run_folder(spark, "quality_rules") + "/profiles").select(
+    return assess(read_table(spark, tables, "documents"), run_folder(spark, "quality_rules")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
