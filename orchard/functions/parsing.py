@@ -60,4 +60,4 @@ def all_not_null(arr: Column) -> Column:
 
 def is_whole_non_negative(x: Column) -> Column:
     """True for a finite value that is a non-negative whole number."""
-    return x.isNotNull() & (x >= 0) & (x == F.floor(x))
+    return x.isNotNull() & (x >= 0) & (x == F.rint(x))

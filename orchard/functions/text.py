@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def space_tokens(line: Column) -> Column:
     """array<string> of the line's tokens under single-space splitting."""
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.regexp_replace(line, r" +\z", "")
     return (
         F.when(line.isNull(), F.lit(None).cast("array<string>"))
         .when(line == "", F.array(F.lit("")))

@@ -56,13 +56,12 @@ def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Colu
 
 
 def sparse_to_dense(size: int, indices: Column, values: Column) -> Column:
-    """A dense array<double> of length ``size`` from 0-based sparse entries.
+    """A dense array<double> of length ``size`` from ascending 0-based sparse entries.
 
-    ``indices`` and ``values`` should be plain columns: each position looks its index up
-    with ``array_position``.
+    Each entry is preceded by the zeros of its gap to the one before, so the row is built in
+    one pass.
     """
-    def at(i):
-        pos = F.array_position(indices, i)
-        return F.when(pos > 0, F.element_at(values, pos.cast("int"))).otherwise(F.lit(0.0))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), at)
+    before = F.concat(F.array(F.lit(-1)), indices)
+    gaps = F.zip_with(F.concat(indices, F.array(F.lit(size))), before, lambda index, last: index - last - 1)
+    ends = F.concat(F.transform(values, lambda v: F.array(v)), F.array(F.array().cast("array<double>")))
+    return F.flatten(F.zip_with(gaps, ends, lambda gap, end: F.concat(F.array_repeat(F.lit(0.0), gap), end)))

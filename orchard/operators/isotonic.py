@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 
 def fit(rows: DataFrame) -> IsotonicRegressionModel:
-    """Fit on ``label, feature, weight`` (all double)."""
+    """Fit on ``label, feature, weight`` (all double).
+
+    Rows with one feature value are pooled first, as the fit itself would do in one task:
+    their weighted mean label stands for them with their summed weight.
+    """
+    pooled = rows.groupBy("feature").agg(
+        (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("label"), F.sum("weight").alias("weight")
+    )
     return IsotonicRegression(isotonic=True, weightCol="weight", featuresCol="feature").fit(
-        rows.select("label", "feature", "weight")
+        pooled.select("label", "feature", "weight")
     )
 
 

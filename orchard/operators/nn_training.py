@@ -228,6 +228,7 @@ def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None
     data = rows.select(
         *keys, "label", "features", F.xxhash64(*keys).alias("row_key")
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = None
     try:
         m = data.count()
         b = n_batches(m, cfg.batch_size)
@@ -238,7 +239,13 @@ def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None
         rate = cfg.step
         losses = []
         for epoch in range(1, cfg.epochs + 1):
-            tagged = data.withColumn("_batch", batch_of(cfg.seed, epoch, list(keys), b))
+            # Batches are dealt once an epoch and lie together in the cache, whose blocks are
+            # skipped by their smallest and largest batch number.
+            last, tagged = tagged, data.withColumn("_batch", batch_of(cfg.seed, epoch, list(keys), b)).select(
+                "_batch", "label", "features", "row_key"
+            ).repartitionByRange("_batch").sortWithinPartitions("_batch").persist(StorageLevel.MEMORY_AND_DISK)
+            if last is not None:
+                last.unpersist()
             for k in range(b):
                 batch = tagged.where(F.col("_batch") == k).select("label", "features", "row_key")
                 if cfg.sparsity_penalty > 0:
@@ -270,6 +277,8 @@ def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None
         return TrainResult(NN.Network(ws, cfg.activation, cfg.output, cfg.dropout), losses)
     finally:
         data.unpersist()
+        if tagged is not None:
+            tagged.unpersist()
 
 
 def save_network(spark: SparkSession, net: NN.Network, path: str) -> None:

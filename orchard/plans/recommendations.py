@@ -42,11 +42,20 @@ def current_ratings(spark: SparkSession, tables: str) -> DataFrame:
     Invalid events are written to a quarantine table; the merge is an upsert into a
     :class:`LatestRatingsTable`, so running it again over the same events changes nothing.
     """
-    events = rating_events(spark, tables)
-    folder = run_folder(spark, "current_ratings")
-    events.where(~R.is_valid_event()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return merge_ratings(spark, rating_events(spark, tables), run_folder(spark, "current_ratings"))
+
+
+def merge_ratings(spark: SparkSession, events: DataFrame, folder: str) -> DataFrame:
+    """Merge ``events`` into the current-ratings table kept in ``folder`` and return its rows.
+
+    The batch is named by its content: merging the same events again replaces their own
+    batch, and other events are added to what earlier runs have merged.
+    """
+    content = events.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*RATING_COLUMNS)), F.sum(F.hash(*RATING_COLUMNS))).first()
+    batch = "-".join(str(x or 0) for x in content)
+    events.where(~R.is_valid_event()).write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch}")
     table = LatestRatingsTable(spark, f"{folder}/table")
-    table.upsert(events, "all-events")
+    table.upsert(events, batch)
     table.compact()
     return table.read().select(*R.CURRENT_COLUMNS)
 
@@ -148,7 +157,7 @@ def cf_cooccurrence_top30_job(spark: SparkSession, tables: str) -> DataFrame:
 def recommend_all_unseen_sorted(spark: SparkSession, tables: str) -> DataFrame:
     """Every unseen candidate of every user, numbered in (user, score ascending, item) order."""
     prefs = pref_scan(spark, tables, "recommend_all_unseen_sorted")
-    scored = REC.unseen_scores(prefs, SIM.cooccurrence(prefs))
+    scored = REC.score_unseen(prefs, SIM.cooccurrence(prefs))
     order = [F.col("user_id"), F.round(F.col("score"), REC.SCORE_DECIMALS), F.col("item_id")]
     return with_global_position(spark, scored, order).select("user_id", "item_id", "score", "position")
 

@@ -12,36 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from orchard.operators.ratings import CURRENT_COLUMNS
 from orchard.plans.recommendations import CURRENT_RATINGS_SQL
 from orchard.plans.text import WORD_COUNT_SQL
-from orchard.sources.storage import run_folder
+from orchard.sources.storage import is_folder, run_folder
 from orchard.streaming import ratings as S
 
 
-def _source(tables: str, name: str) -> dict:
-    """The tables folder streamed as a source, restricted to one table's files."""
+def _source(spark: SparkSession, tables: str, name: str) -> dict:
+    """One table's files as a streaming source: its own folder if it is stored as part files,
+    else the tables folder restricted to its single file."""
+    path = f"{tables.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return {"source": path, "pattern": "*.parquet"}
     return {"source": tables.rstrip("/"), "pattern": f"{name}.parquet"}
 
 
 def ratings_stream_ingest(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "ratings_stream_ingest")
-    S.ingest_events(spark, folder=folder, **_source(tables, "ratings"))
+    S.ingest_events(spark, folder=folder, **_source(spark, tables, "ratings"))
     return S.event_table(spark, folder)
 
 
 def ratings_stream_item_day_counts(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "ratings_stream_item_day_counts")
-    S.count_item_days(spark, folder=folder, **_source(tables, "ratings"))
+    S.count_item_days(spark, folder=folder, **_source(spark, tables, "ratings"))
     return S.item_day_counts(spark, folder)
 
 
 def ratings_stream_upsert(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "ratings_stream_upsert")
-    table = S.upsert_current(spark, folder=folder, **_source(tables, "ratings"))
+    table = S.upsert_current(spark, folder=folder, **_source(spark, tables, "ratings"))
     return table.read().select(*CURRENT_COLUMNS)
 
 
 def streaming_word_count(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "streaming_word_count")
-    S.count_words(spark, folder=folder, **_source(tables, "prose_lines"))
+    S.count_words(spark, folder=folder, **_source(spark, tables, "prose_lines"))
     return S.running_word_counts(spark, folder)
 
 

@@ -139,7 +139,7 @@ def parse_svm_lines(lines: DataFrame, num_features: int = 692) -> DataFrame:
         {
             "label": label,
             "size": F.lit(num_features),
-            "indices": F.transform(idx, lambda i: (i - 1).cast("int")),
+            "indices": F.transform(idx, lambda i: i.try_cast("int") - 1),
             "values": vals,
         },
     )

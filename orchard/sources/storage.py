@@ -2,7 +2,8 @@
 
 Everything goes below one shared folder so that it survives the loss of any executor. The
 folder is the cluster's ``spark.checkpoint.dir`` (or the folder given to
-``setCheckpointDir``); when a session has neither, its warehouse folder is used instead.
+``setCheckpointDir``). In local mode a session with neither uses its warehouse folder; on a
+cluster that folder may be one machine's own, so there the setting is required.
 Each run of a job gets a fresh
 sub-folder, so re-runs never overwrite one another.
 """
@@ -21,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and not current.isEmpty():
         root = current.get()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_orchard"
     if current.isEmpty():
@@ -33,6 +36,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/orchard/{job}/{uuid.uuid4().hex}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One input table, stored as Parquet under ``tables`` by its name."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")

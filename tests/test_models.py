@@ -129,9 +129,8 @@ def _brute_force_itemsets(baskets, support):
 
 def test_frequent_itemsets_match_brute_force(spark):
     # Made-up baskets; items include accented and upper-case names that must stay distinct.
-    baskets = [{"z", "y", "x", "w", "v", "u", "t", "s"}, {"x", "z", "y", "r", "q", "t", "p"},
-               {"s", "x", "o", "n", "r"}, {"z", "y", "x", "é", "E"}, {"r", "x", "n", "o", "s"},
-               {"z", "é"}, {"e", "E"}]
+    baskets = [{"tea", "milk", "Tea"}, {"tea", "milk", "pâté"}, {"bread", "pâté", "tea"}, {"bread", "jam"},
+               {"milk", "bread", "jam", "tea"}, {"Tea"}, {"jam", "pate", "bread"}, {"milk", "tea"}]
     df = spark.createDataFrame([(sorted(b),) for b in baskets], "items array<string>")
     got = {tuple(r["items"]): r["freq"] for r in frequent_itemsets(df, 0.2).collect()}
     assert got == _brute_force_itemsets(baskets, 0.2)

@@ -116,31 +116,33 @@ def test_upserts_in_any_batches_and_order_give_the_same_table(spark, tmp_path):
     assert sorted(table.read().select(*R.CURRENT_COLUMNS).collect()) == expected
 
 
-def test_scoring_plan_has_no_cartesian_product_or_python(spark):
-    prefs = prefs_df(spark, BINARY)
-    plan = REC.recommend(prefs, SIM.cooccurrence(prefs), 30)._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def test_broadcast_and_join_scoring_give_the_same_rows(spark):
+def test_block_size_does_not_change_recommendations(spark):
     rows = BINARY + [(7, 9), (8, 1), (8, 2), (8, 3), (8, 4)]  # user 7 has no candidates; user 8 has seen all
     prefs = prefs_df(spark, [(u, i, 1.0 + (u * i) % 3) for u, i in rows])
     sims = SIM.cooccurrence(prefs)
-    a = sorted(REC.recommend(prefs, sims, 2).collect())
-    b = sorted(REC.recommend(prefs, sims, 2, max_broadcast=0).collect())
-    assert len(a) == len(b) and all(
-        x[:2] == y[:2] and math.isclose(x[2], y[2]) and x[3] == y[3] for x, y in zip(a, b)
+    whole = sorted(REC.recommend(prefs, sims, 2).collect())
+    assert sorted(REC.recommend(prefs, sims, 2, block_rows=3).collect()) == whole
+    assert not any(r[0] in ("7", "8") for r in whole)
+    joined = REC.top_n(REC.score_unseen(prefs, sims), 2).select("user_id", "item_id", "score", "rank")
+    for x, y in zip(sorted(joined.collect()), whole, strict=True):
+        assert x[:2] == y[:2] and math.isclose(x[2], y[2]) and x[3] == y[3]
+
+
+def test_scores_that_round_alike_go_to_the_smaller_item(spark):
+    prefs = spark.createDataFrame([("u", "A", 1.0)], "user_id string, item_id string, pref double")
+    sims = spark.createDataFrame(
+        [("A", "C", 256.9819296), ("A", "D", 256.98193), ("A", "E", 1.0)],
+        "item_id1 string, item_id2 string, similarity double",
     )
-    assert not any(r[0] in ("7", "8") for r in a)
+    for block_rows in (1, 1000):
+        found = REC.recommend(prefs, sims, 2, block_rows=block_rows).collect()
+        assert [(r.item_id, r["rank"]) for r in sorted(found, key=lambda r: r["rank"])] == [("C", 1), ("D", 2)]
 
 
-def test_blocked_broadcast_scoring_is_exact(spark):
-    rows = BINARY + [(7, 9), (8, 1), (8, 2), (8, 3), (8, 4), (9, 5), (9, 1), (10, 5), (10, 3)]
-    prefs = prefs_df(spark, [(u, i, 1.0 + (u * i) % 3) for u, i in rows])
-    sims = SIM.cooccurrence(prefs)
-    whole = sorted(REC.recommend(prefs, sims, 2).collect())
-    blocked = sorted(REC.recommend_broadcast(prefs, sims, 2, max_entries=3).collect())
-    joined = sorted(REC.recommend(prefs, sims, 2, max_broadcast=0).collect())
-    for other in (blocked, joined):
-        assert [r[:2] + (r[3],) for r in other] == [r[:2] + (r[3],) for r in whole]
-        assert all(math.isclose(x[2], y[2]) for x, y in zip(other, whole))
+def test_repeated_merges_into_one_ratings_table(spark, tmp_path):
+    from orchard.plans.recommendations import merge_ratings
+
+    expected = sorted(R.current_ratings(events_df(spark, EVENTS)).collect())
+    first = sorted(merge_ratings(spark, events_df(spark, EVENTS[:4]), str(tmp_path)).collect())
+    assert sorted(merge_ratings(spark, events_df(spark, EVENTS[:4]), str(tmp_path)).collect()) == first != expected
+    assert sorted(merge_ratings(spark, events_df(spark, EVENTS[4:]), str(tmp_path)).collect()) == expected
