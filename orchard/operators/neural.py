@@ -6,7 +6,7 @@ with the bias in column 0. Hidden layers use ``sigm`` (logistic) or ``tanh_opt``
 ``label - output`` and the loss is half the mean squared error summed over output units.
 
 For a network with known weights every quantity is a higher-order SQL expression over
-``features array<double>`` and ``label``, so scoring, loss and the mean gradient over a
+``features array<double>`` and ``label`` (a number, or an array with one per output), so scoring, loss and the mean gradient over a
 table run in one JVM pass. Training (which changes the weights after every mini-batch)
 lives in :mod:`orchard.operators.nn_training`.
 """
@@ -80,15 +80,28 @@ def forward(net: Network, features: Column, scoring: bool = True) -> list[Column
     return acts
 
 
-def error(label: Column, output: Column) -> Column:
-    """Per-unit error ``label - output`` for a one-value label."""
-    return F.transform(output, lambda o: label - o)
+def targets(df: DataFrame, outputs: int) -> Column:
+    """``label`` as an array with one value per output unit.
+
+    A plain number suits a network with one output. A label of any other width is an error.
+    """
+    if df.schema["label"].dataType.typeName() != "array":
+        if outputs != 1:
+            raise ValueError(f"label must be an array of {outputs} values, one for each output unit")
+        return F.array("label")
+    wrong = F.raise_error(F.lit(f"label must have {outputs} values, one for each output unit"))
+    return F.when(F.size("label") == outputs, F.col("label")).otherwise(wrong)
+
+
+def error(target: Column, output: Column) -> Column:
+    """Per-unit error: target less output."""
+    return F.zip_with(target, output, lambda t, o: t - o)
 
 
 def loss_table(df: DataFrame, net: Network) -> DataFrame:
     """(n_rows, loss): half the mean over rows of the summed squared errors."""
     out = forward(net, F.col("features"))[-1]
-    sq = F.aggregate(error(F.col("label"), out), F.lit(0.0), lambda acc, e: acc + e * e)
+    sq = F.aggregate(error(targets(df, net.units[-1]), out), F.lit(0.0), lambda acc, e: acc + e * e)
     return df.agg(F.count(F.lit(1)).alias("n_rows"), (F.lit(0.5) * F.avg(sq)).alias("loss"))
 
 
@@ -106,7 +119,8 @@ def gradient_table(df: DataFrame, net: Network) -> DataFrame:
     """
     n = len(net.weights)
     acts = forward(net, F.col("features"), scoring=False)
-    staged = df.select("features", "label", *[a.alias(f"_a{l}") for l, a in enumerate(acts)])
+    label = targets(df, net.units[-1]).alias("label")
+    staged = df.select("features", label, *[a.alias(f"_a{l}") for l, a in enumerate(acts)])
     err = error(F.col("label"), F.col(f"_a{n - 1}"))
     if net.output == "sigm":
         delta = F.zip_with(err, F.col(f"_a{n - 1}"), lambda e, a: -e * a * (F.lit(1.0) - a))

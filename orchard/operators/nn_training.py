@@ -162,9 +162,9 @@ def _batch_arrays(batch, width):
     import pyarrow.compute as pc
 
     x = np.asarray(pc.list_flatten(batch.column("features")).to_numpy(zero_copy_only=False), dtype=float)
-    y = np.asarray(batch.column("label").to_numpy(zero_copy_only=False), dtype=float)
+    y = np.asarray(pc.list_flatten(batch.column("label")).to_numpy(zero_copy_only=False), dtype=float)
     keys = np.asarray(batch.column("row_key").to_numpy(zero_copy_only=False)).astype(np.int64).view(np.uint64)
-    return x.reshape(-1, width), y.reshape(-1, 1), keys
+    return x.reshape(-1, width), y.reshape(batch.num_rows, -1), keys
 
 
 def _sum_vectors(df: DataFrame, fn, size: int) -> np.ndarray:
@@ -219,14 +219,15 @@ class TrainResult:
 
 def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None,
           keys: tuple[str, ...] = ("file", "line_no")) -> TrainResult:
-    """Train on ``label double, features array<double>`` plus key columns.
+    """Train on ``label``, ``features array<double>`` and key columns. ``label`` is a number, or
+    an ``array<double>`` with one value per output unit.
 
     Returns the network in scoring mode and, per epoch, the half mean squared error of the
     epoch's final weights over the training rows and (if given) the validation rows.
     """
     width = cfg.layers[0]
     data = rows.select(
-        *keys, "label", "features", F.xxhash64(*keys).alias("row_key")
+        *keys, NN.targets(rows, cfg.layers[-1]).alias("label"), "features", F.xxhash64(*keys).alias("row_key")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     tagged = None
     try:

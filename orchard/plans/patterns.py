@@ -35,6 +35,25 @@ def frequent_itemsets_baskets(spark: SparkSession, tables: str) -> DataFrame:
     return frequent_itemsets(basket_transactions(spark, tables, "frequent_itemsets_baskets"), 0.01)
 
 
+def association_rules(transactions: DataFrame, min_support: float) -> DataFrame:
+    """(antecedent, consequent, freq, confidence, lift): every rule of one item following from
+    the other items of a frequent itemset."""
+    n = transactions.count()
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=0.0).fit(transactions)
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * n).cast("bigint").alias("freq"),
+        "confidence",
+        "lift",
+    )
+
+
+def basket_association_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Which item goes with which others in at least 1% of baskets, and how strongly."""
+    return association_rules(basket_transactions(spark, tables, "basket_association_rules"), 0.01)
+
+
 def brand_baskets(spark: SparkSession, tables: str) -> DataFrame:
     """One transaction per order: its distinct non-null part brands.
 
@@ -81,6 +100,15 @@ SELECT items, freq FROM f"""
 
 FPGROWTH_JOB_SQL = _frequent_itemsets_sql(f"SELECT items FROM ({SCAN_BASKET_LINES_SQL})", 0.2)
 FREQUENT_ITEMSETS_BASKETS_SQL = _frequent_itemsets_sql(f"SELECT items FROM ({SCAN_BASKET_LINES_SQL})", 0.01)
+BASKET_ASSOCIATION_RULES_SQL = f"""
+WITH sets AS MATERIALIZED ({FREQUENT_ITEMSETS_BASKETS_SQL}),
+total AS (SELECT count(*) AS n FROM ({SCAN_BASKET_LINES_SQL})),
+split AS (SELECT items, freq, unnest(items) AS consequent FROM sets WHERE len(items) > 1),
+rules AS (SELECT list_filter(items, lambda i: i <> consequent) AS antecedent, consequent, freq FROM split)
+SELECT antecedent, consequent, rules.freq, rules.freq / a.freq AS confidence,
+       (rules.freq / a.freq) / (c.freq / n) AS lift
+FROM rules JOIN sets a ON a.items = antecedent JOIN sets c ON c.items = [consequent], total
+"""
 BRAND_BASKET_ITEMSETS_SQL = _frequent_itemsets_sql(
     """SELECT list_sort(list(DISTINCT p_brand)) AS items
        FROM lineitem JOIN part ON l_partkey = p_partkey

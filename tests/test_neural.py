@@ -33,6 +33,42 @@ def test_one_training_step_at_rate_two(spark):
     assert np.allclose(net.weights[0], [[0.25, 0.25]]) and np.allclose(net.weights[1], [[1.0, 1.5]])
 
 
+def test_sparsity_penalty_in_one_step(spark):
+    cfg = T.TrainConfig(layers=[1, 1, 1], step=2.0, batch_size=1, epochs=1, initial_weights=TINY,
+                        sparsity_penalty=0.5, sparsity_target=0.05)
+    net = T.train(one_row(spark), cfg).network
+    # The running mean is 0.01 * 0.5 = 0.005, so the penalty adds 0.5 * (-0.05 / 0.005 + 0.95 / 0.995).
+    step = -2 * 0.25 * (-0.5 + 0.5 * (-10 + 0.95 / 0.995))
+    assert np.allclose(net.weights[0], [[step, step]]) and np.allclose(net.weights[1], [[1.0, 1.5]])
+
+
+def test_each_output_learns_its_own_label(spark):
+    rng = np.random.default_rng(6)
+    ws = [rng.normal(0, 0.5, (3, 3)), rng.normal(0, 0.5, (2, 4))]
+    x, y = rng.uniform(0, 1, (5, 2)), rng.uniform(0, 1, (5, 2))
+    df = spark.createDataFrame([("f", i, y[i].tolist(), x[i].tolist()) for i in range(5)],
+                               "file string, line_no long, label array<double>, features array<double>")
+    loss = lambda weights: NN.loss_table(df, NN.Network(weights)).first()["loss"]
+    net = T.train(df, T.TrainConfig(layers=[2, 3, 2], step=1.0, momentum=0.0, batch_size=5, epochs=1,
+                                    initial_weights=ws)).network
+    gradients = {(r["layer"], r["unit"], r["input"]): r["gradient"] for r in NN.gradient_table(df, NN.Network(ws)).collect()}
+    for l, u, c in gradients:
+        assert math.isclose(ws[l][u, c] - net.weights[l][u, c], gradients[l, u, c], rel_tol=1e-9, abs_tol=1e-12)
+    for l, u, c in [(0, 1, 2), (1, 0, 1), (1, 1, 1), (1, 1, 0)]:
+        up, down = [w.copy() for w in ws], [w.copy() for w in ws]
+        up[l][u, c] += 1e-5
+        down[l][u, c] -= 1e-5
+        assert math.isclose(gradients[l, u, c], (loss(up) - loss(down)) / 2e-5, rel_tol=1e-4, abs_tol=1e-8)
+
+
+def test_labels_of_another_width_are_errors(spark):
+    with pytest.raises(ValueError, match="array of 2 values"):
+        T.train(one_row(spark), T.TrainConfig(layers=[1, 1, 2]))
+    three = one_row(spark).withColumn("label", F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)))
+    with pytest.raises(Exception, match="label must have 2 values"):
+        T.train(three, T.TrainConfig(layers=[1, 1, 2]))
+
+
 @pytest.mark.parametrize("activation,output", [("sigm", "linear"), ("tanh_opt", "sigm"), ("sigm", "sigm")])
 def test_gradient_matches_finite_differences(spark, activation, output):
     rng = np.random.default_rng(4)

@@ -51,6 +51,7 @@ CHECKED = [
     (bayes_isotonic, "isotonic_regression_job", "ISOTONIC_REGRESSION_JOB_SQL"),
     (patterns, "fpgrowth_job", "FPGROWTH_JOB_SQL"),
     (patterns, "frequent_itemsets_baskets", "FREQUENT_ITEMSETS_BASKETS_SQL"),
+    (patterns, "basket_association_rules", "BASKET_ASSOCIATION_RULES_SQL"),
     (patterns, "brand_basket_itemsets", "BRAND_BASKET_ITEMSETS_SQL"),
     (streams, "ratings_stream_ingest", "RATINGS_STREAM_INGEST_SQL"),
     (streams, "ratings_stream_item_day_counts", "RATINGS_STREAM_ITEM_DAY_COUNTS_SQL"),
