@@ -71,6 +71,14 @@ def nn_denoising_train(spark: SparkSession, tables: str) -> DataFrame:
     return _train_job(spark, tables, "nn_denoising_train", base_config(input_mask=0.2))
 
 
+def nn_train_tanh(spark: SparkSession, tables: str) -> DataFrame:
+    """Hyperbolic tangent hidden units and a sigmoid output; start weights stand beside the fitted ones."""
+    cfg = base_config(activation="tanh_opt", output="sigm")
+    start = _weights(spark, NN.Network(T.initial_weights(cfg), cfg.activation, cfg.output))
+    fitted = _train_job(spark, tables, "nn_train_tanh", cfg)
+    return start.withColumnRenamed("weight", "start_weight").join(fitted, ["layer", "unit", "input"])
+
+
 def nn_epoch_losses(spark: SparkSession, tables: str) -> DataFrame:
     rows = scaled_dense_rows(spark, tables)
     train_rows, val_rows = keyed_split(rows, VALIDATION, TRAIN_SEED)

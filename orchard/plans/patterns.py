@@ -8,12 +8,12 @@ no task holds all transactions. Items are sorted in binary string order in the o
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orchard.plans.scans import SCAN_BASKET_LINES_SQL
 from orchard.sources import lines as L
-from orchard.sources.storage import read_table
+from orchard.sources.storage import materialize, read_table
 
 
 def frequent_itemsets(transactions: DataFrame, min_support: float) -> DataFrame:
@@ -54,6 +54,36 @@ def basket_association_rules(spark: SparkSession, tables: str) -> DataFrame:
     return association_rules(basket_transactions(spark, tables, "basket_association_rules"), 0.01)
 
 
+def suggest_items(baskets: DataFrame, rules: DataFrame, n: int) -> DataFrame:
+    """(file, line_no, item, confidence, rank): up to ``n`` items that rules add to each basket.
+
+    A rule applies to a basket that holds all of its antecedent and lacks its consequent. An
+    item's confidence is the highest among the rules for it; ties go to the smaller item.
+    Baskets meet rules on the antecedent's rarest item only, so few pairs need a closer look.
+    """
+    spread = rules.select("*", F.posexplode("antecedent").alias("at", "single"))
+    frequency = rules.where(F.size("antecedent") == 1).groupBy(F.col("antecedent")[0].alias("single")).agg(
+        F.max(F.col("freq") / F.col("confidence")).alias("baskets")
+    )
+    rarest = spread.join(frequency, "single", "left").groupBy("antecedent", "consequent", "confidence").agg(
+        F.min_by("single", F.struct("baskets", "single")).alias("single")
+    )
+    met = baskets.select("file", "line_no", "items", F.explode("items").alias("single")).join(rarest, "single")
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    found = met.where(applies).groupBy("file", "line_no", F.col("consequent").alias("item")).agg(
+        F.max("confidence").alias("confidence")
+    )
+    order = Window.partitionBy("file", "line_no").orderBy(F.col("confidence").desc(), "item")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
+def basket_addon_items_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to 30 items to offer with each basket, from rules that hold in at least 1% of baskets."""
+    scan = L.scan(spark, L.parse_basket_lines(L.read_lines(spark, tables, "basket_lines")), "basket_addon_items_job")
+    rules = materialize(spark, association_rules(scan.rows.select("items"), 0.01), f"{scan.folder}/rules")
+    return suggest_items(scan.rows, rules, 30)
+
+
 def brand_baskets(spark: SparkSession, tables: str) -> DataFrame:
     """One transaction per order: its distinct non-null part brands.
 
@@ -109,6 +139,15 @@ SELECT antecedent, consequent, rules.freq, rules.freq / a.freq AS confidence,
        (rules.freq / a.freq) / (c.freq / n) AS lift
 FROM rules JOIN sets a ON a.items = antecedent JOIN sets c ON c.items = [consequent], total
 """
+BASKET_ADDON_ITEMS_SQL = f"""
+WITH rules AS MATERIALIZED ({BASKET_ASSOCIATION_RULES_SQL}),
+found AS (SELECT file, line_no, consequent AS item, max(confidence) AS confidence
+          FROM ({SCAN_BASKET_LINES_SQL}) b
+          JOIN rules ON list_has_all(b.items, antecedent) AND NOT list_contains(b.items, consequent)
+          GROUP BY 1, 2, 3)
+SELECT *, CAST(row_number() OVER (PARTITION BY file, line_no ORDER BY confidence DESC, item) AS INTEGER) AS rank
+FROM found QUALIFY rank <= 30
+"""
 BRAND_BASKET_ITEMSETS_SQL = _frequent_itemsets_sql(
     """SELECT list_sort(list(DISTINCT p_brand)) AS items
        FROM lineitem JOIN part ON l_partkey = p_partkey

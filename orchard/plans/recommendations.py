@@ -123,6 +123,32 @@ def recommend_for_users(spark: SparkSession, tables: str, users: DataFrame | Non
     return REC.recommend(prefs, SIM.cooccurrence(prefs), 30, users=chosen)
 
 
+def latest_rated(rows: DataFrame) -> DataFrame:
+    """(user_id, item_id): the item that each user with at least two current ratings rated last."""
+    last = F.max(F.struct("rated_at", "rating_id", "item_id")).alias("last")
+    return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), last).where("n > 1").select("user_id", "last.item_id")
+
+
+def recommender_comparison_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each similarity's 30 recommendations hold the item that a user rated last.
+
+    That rating is left out of the preferences that similarities and scores are computed from.
+    """
+    rows = current(spark, tables)
+    folder = run_folder(spark, "recommender_comparison_job")
+    held_out = materialize(spark, latest_rated(rows), f"{folder}/held_out")
+    prefs = materialize(
+        spark, R.as_prefs(rows.join(held_out, ["user_id", "item_id"], "left_anti")), f"{folder}/preferences"
+    )
+    n_users = held_out.count()
+    report = []
+    for measure in SIM.MEASURES:
+        found = REC.recommend(prefs, SIM.similarity(prefs, measure), 30)
+        n_hits = found.join(held_out, ["user_id", "item_id"], "left_semi").count()
+        report.append((measure, n_users, n_hits, n_hits / n_users if n_users else None))
+    return spark.createDataFrame(report, "measure string, n_users bigint, n_hits bigint, hit_rate double")
+
+
 def order_prefs(spark: SparkSession, tables: str) -> DataFrame:
     """Customer-part preferences: ``ceil(avg(quantity) / 10)`` over the customer's lines."""
     lineitem = read_table(spark, tables, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
@@ -247,6 +273,25 @@ RECOMMEND_FOR_USERS_SQL = _top_n_sql(
     " WHERE rated_at >= (SELECT max(rated_at) FROM ratings) - INTERVAL 7 DAY)",
 )
 
+_LATEST_RATED = """latest AS (
+  SELECT user_id, arg_max(item_id, (rated_at, rating_id)) AS item_id FROM cur GROUP BY 1 HAVING count(*) > 1
+)"""
+_EARLIER_PREFS = f"""{_CUR}, {_LATEST_RATED}, prefs AS (
+  SELECT user_id, item_id, rating AS pref FROM cur ANTI JOIN latest USING (user_id, item_id)
+)"""
+
+
+def _hits_sql(measure: str) -> str:
+    return f"""SELECT '{measure}' AS measure, count(*) AS n_hits
+FROM ({_top_n_sql(_sims_sql(_EARLIER_PREFS, measure), 30)}) SEMI JOIN latest USING (user_id, item_id)"""
+
+
+RECOMMENDER_COMPARISON_SQL = f"""
+WITH {_CUR}, {_LATEST_RATED}, hits AS ({" UNION ALL ".join(map(_hits_sql, SIM.MEASURES))})
+SELECT measure, n_users, n_hits, n_hits / nullif(n_users, 0) AS hit_rate
+FROM hits, (SELECT count(*) AS n_users FROM latest)
+"""
+
 SIMILAR_ITEMS_TOP10_SQL = f"""
 WITH {_sims_sql(_RATING_PREFS, 'cosine')},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id1 ORDER BY round(similarity, 9) DESC, item_id2) AS rank

@@ -26,9 +26,10 @@ from orchard.functions.vectors import sparse_to_dense
 from orchard.operators import gradient as GD
 from orchard.operators import prepare as P
 from orchard.operators import trees as TR
+from orchard.operators.ordering import with_global_position
 from orchard.plans.preparation import dense_rows, valid
 from orchard.sources import lines as L
-from orchard.sources.storage import run_folder
+from orchard.sources.storage import materialize, run_folder
 
 DENSE_WIDTH = 8
 SVM_WIDTH = 692
@@ -242,3 +243,56 @@ def classification_tree_job(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(loaded.numNodes).alias("num_nodes"),
         "test_error",
     )
+
+
+# ---- classifiers compared --------------------------------------------------------------
+
+
+def ranking_quality(spark: SparkSession, scored: DataFrame) -> DataFrame:
+    """(model, n_test, accuracy, roc_area) from rows of ``model, label, score, prediction``.
+
+    The area is that under the true curve: the share of pairs of a label-1 and a label-0 row in
+    which the label-1 row scores higher, equal scores counting half. It follows from the
+    label-1 rows' positions by score, where rows of equal score share their mean position. It
+    is null for a model whose rows have one label only.
+    """
+    placed = with_global_position(spark, scored, [F.col("model"), F.col("score")])
+    ties = placed.groupBy("model", "score").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("label").alias("ones"),
+        F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("hits"),
+        F.min("position").alias("first"),
+        ((F.min("position") + F.max("position")) / 2).alias("place"),
+    )
+    sums = ties.groupBy("model").agg(
+        F.sum("n").alias("n_test"), F.sum("ones").alias("ones"), F.sum("hits").alias("hits"),
+        F.min("first").alias("first"), F.sum(F.col("ones") * F.col("place")).alias("places"),
+    )
+    ones, zeros = F.col("ones"), F.col("n_test") - F.col("ones")
+    higher = F.col("places") - ones * (F.col("first") - 1) - ones * (ones + 1) / 2
+    return sums.select(
+        "model", "n_test", (F.col("hits") / F.col("n_test")).alias("accuracy"),
+        F.try_divide(higher, ones * zeros).alias("roc_area"),
+    )
+
+
+def classifier_comparison_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Logistic regression, linear SVM and Gini tree, fitted and tested on the same split."""
+    scan = L.scan(spark, L.parse_svm_lines(L.read_lines(spark, tables, "svm_lines")), "classifier_comparison_job")
+    train, test = P.keyed_split(scan.rows, (0.6, 0.4), 11)
+    svm, tree, logistic = GD.svm(train, SVM_WIDTH), fit_tree(train, TR.fit_classifier), fit_logistic(train)
+    margin = lambda weights: GD.LinearModel("margin", weights, 0).margin_sparse(F.col("indices"), F.col("values"))
+    outputs = {
+        "logistic": score_logistic(logistic, test).withColumn("score", margin(logistic.coefficients.toArray().tolist())),
+        "svm": test.withColumn("score", margin(svm.weights)).withColumn("prediction", (F.col("score") > 0).cast("double")),
+        "tree": tree.transform(tree_input(test)).withColumn("score", vector_to_array("probability")[1]),
+    }
+    scored = None
+    for model, rows in outputs.items():
+        part = rows.select(F.lit(model).alias("model"), "label", "score", "prediction")
+        scored = part if scored is None else scored.unionByName(part)
+    quality = ranking_quality(spark, materialize(spark, scored, f"{scan.folder}/scored"))
+    models = spark.createDataFrame([(model, train.count()) for model in outputs], "model string, n_train bigint")
+    return models.join(quality, "model", "left").select(
+        "model", "n_train", F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"), "accuracy", "roc_area"
+    )

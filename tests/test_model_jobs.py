@@ -2,13 +2,15 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables
+from orchard.operators import neural as NN
 from orchard.plans import factorization, neural, persistence, supervised, unsupervised
 from orchard.plans.bayes_isotonic import count_rows
-from orchard.plans.preparation import dense_rows, point_rows
+from orchard.plans.preparation import dense_rows, point_rows, scaled_dense_rows
 
 
 def test_least_squares_report_matches_its_weights(spark):
@@ -62,6 +64,49 @@ def test_kmeans_reports_cover_all_points(spark):
     assert math.isclose(sweep[5]["cost"], sum(r["within_ss"] for r in fitted), rel_tol=1e-9)
 
 
+def test_iterations_lower_the_cost_of_the_starting_centres(spark):
+    out = unsupervised.kmeans_pp_start_cost(spark, tables()).first()
+    fitted = unsupervised.kmeans_fit(spark, tables()).agg(F.sum("within_ss")).first()[0]
+    assert len(out["start_centres"]) == len(out["fitted_centres"]) == out["k"] == 5
+    assert out["fitted_cost"] <= out["start_cost"] and math.isclose(out["fitted_cost"], fitted, rel_tol=1e-9)
+
+
+def test_centres_repeat_when_there_are_few_distinct_points(spark):
+    points = spark.createDataFrame([("f", i, [float(i % 2)]) for i in range(6)], "file string, line_no long, features array<double>")
+    out = unsupervised.start_cost(points, 5).first()
+    assert len(out["start_centres"]) == len(out["fitted_centres"]) == 5 and out["fitted_cost"] == 0
+
+
+def test_ranking_quality_counts_ordered_pairs(spark):
+    # Scores with ties, inside and across labels; the second model saw one label only.
+    rows = [("a", 1.0, 3.0), ("a", 1.0, 2.0), ("a", 0.0, 2.0), ("a", 0.0, 1.0), ("a", 0.0, 3.0), ("b", 1.0, 0.5), ("b", 1.0, 0.5)]
+    scored = spark.createDataFrame([(m, y, s, float(s > 1.5)) for m, y, s in rows], "model string, label double, score double, prediction double")
+    found = {r["model"]: r for r in supervised.ranking_quality(spark, scored).collect()}
+    pairs = [(s > t) + (s == t) / 2 for m, y, s in rows for n, z, t in rows if m == n == "a" and y > z]
+    assert math.isclose(found["a"]["roc_area"], sum(pairs) / len(pairs)) and found["a"]["accuracy"] == 3 / 5
+    assert found["b"]["roc_area"] is None and found["b"]["accuracy"] == 0
+
+
+def test_compared_classifiers_share_one_split(spark):
+    out = {r["model"]: r for r in supervised.classifier_comparison_job(spark, tables()).collect()}
+    alone = supervised.svm_sgd_job(spark, tables()).first()
+    assert set(out) == {"logistic", "svm", "tree"}
+    assert all((r["n_train"], r["n_test"]) == (alone["n_train"], alone["n_test"]) for r in out.values())
+    assert out["svm"]["accuracy"] == alone["accuracy"] and all(0 <= r["roc_area"] <= 1 for r in out.values())
+
+
+def test_tanh_network_learns(spark):
+    rows = scaled_dense_rows(spark, tables())
+    weights = neural.nn_train_tanh(spark, tables()).collect()
+    losses = []
+    for column in ("start_weight", "weight"):
+        layers = [np.zeros((7, 9)), np.zeros((1, 8))]
+        for r in weights:
+            layers[r["layer"]][r["unit"], r["input"]] = r[column]
+        losses.append(NN.loss_table(rows, NN.Network(layers, "tanh_opt", "sigm")).first()["loss"])
+    assert len(weights) == 71 and losses[1] < losses[0]
+
+
 def test_factorised_ratings(spark):
     pairs = factorization.als_predict_pairs(spark, tables())
     error = pairs.agg(F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()[0]

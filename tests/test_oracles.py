@@ -28,6 +28,7 @@ CHECKED = [
     (recommendations, "cf_cosine_top30_ratings", "CF_COSINE_TOP30_RATINGS_SQL"),
     (recommendations, "similar_items_top10", "SIMILAR_ITEMS_TOP10_SQL"),
     (recommendations, "recommend_for_users", "RECOMMEND_FOR_USERS_SQL"),
+    (recommendations, "recommender_comparison_job", "RECOMMENDER_COMPARISON_SQL"),
     (recommendations, "customer_part_top30", "CUSTOMER_PART_TOP30_SQL"),
     (recommendations, "cf_cooccurrence_top30_job", "CF_COOCCURRENCE_TOP30_JOB_SQL"),
     (recommendations, "recommend_all_unseen_sorted", "RECOMMEND_ALL_UNSEEN_SORTED_SQL"),
@@ -52,6 +53,7 @@ CHECKED = [
     (patterns, "fpgrowth_job", "FPGROWTH_JOB_SQL"),
     (patterns, "frequent_itemsets_baskets", "FREQUENT_ITEMSETS_BASKETS_SQL"),
     (patterns, "basket_association_rules", "BASKET_ASSOCIATION_RULES_SQL"),
+    (patterns, "basket_addon_items_job", "BASKET_ADDON_ITEMS_SQL"),
     (patterns, "brand_basket_itemsets", "BRAND_BASKET_ITEMSETS_SQL"),
     (streams, "ratings_stream_ingest", "RATINGS_STREAM_INGEST_SQL"),
     (streams, "ratings_stream_item_day_counts", "RATINGS_STREAM_ITEM_DAY_COUNTS_SQL"),
