@@ -8,9 +8,11 @@ boilerplate and is removed; a document that loses most of its words that way is
 rejected.
 
 Copies and near copies of one document share their lines, which would make the whole text
-look like boilerplate. So documents are told apart by two signs that copies have in common:
-the smallest and the largest hash among their three-word windows. A line is boilerplate only
-if the documents that hold it have many different signs. Removing copies is left to
+look like boilerplate, while pages of one template share most lines too and differ in the
+rest. So equal texts count once, and others are told apart by what they hold outside the
+shared lines: where most three-word windows there occur in n texts of the host, the text
+counts as one n-th of a document. A group of near copies thus counts about once, however
+large it is, and takes nothing from the count of other documents. Removing copies is left to
 de-duplication.
 
 All steps are DataFrame operations. Null texts have no words and are rejected. Rows with a
@@ -31,8 +33,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Differing documents of a host that may share a line before it counts as boilerplate.
 MAX_LINE_DOCUMENTS = 20
-# Different signs among documents that share boilerplate, in percent; near copies stay far below.
-MIN_DIFFERENT_PERCENT = 20
+# Windows kept of every line to compare texts by: those with the smallest hashes.
+LINE_WINDOWS = 8
 # A document that loses more of its words than this is depleted.
 MAX_REMOVED_PERCENT = 70
 
@@ -46,6 +48,12 @@ def line_hash(words: Column) -> Column:
     return F.xxhash64(F.lower(F.array_join(words, " ")))
 
 
+def line_windows(hashes: Column) -> Column:
+    """The smallest hashes of a line's three-word windows; the first two windows are shorter."""
+    windows = F.transform(hashes, lambda word, i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1), word))
+    return F.slice(F.sort_array(windows), 1, LINE_WINDOWS)
+
+
 def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
     """One row per document: the counts of its own text, and hash and words of its lines."""
     texts = docs.select(
@@ -58,7 +66,13 @@ def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str)
             F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("line"), words_of(line).alias("words"))),
             lambda line: F.size(line["words"]) > 0,
         ),
-    ).withColumn("words", F.flatten("lines.words"))
+    ).withColumn("words", F.flatten("lines.words")).withColumn(
+        "lines",
+        F.transform("lines", lambda line: F.struct(
+            line["line"], line["words"], line_hash(line["words"]).alias("hash"),
+            F.transform(line["words"], lambda word: F.xxhash64(F.lower(word))).alias("hashes"),
+        )),
+    )
 
     # Hashes of all three-word windows. Only texts with repeated windows need more.
     hashed = lines.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
@@ -80,15 +94,15 @@ def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str)
     return ordered.select(
         "row", "id", "host",
         F.xxhash64("text").alias("text_hash"),
-        F.array_min("windows").alias("low"),
-        F.array_max("windows").alias("high"),
+        F.xxhash64("lines.hash").alias("copy"),
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines.line"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.transform(
-            "lines", lambda line: F.struct(line_hash(line["words"]).alias("hash"), F.size(line["words"]).alias("n_words"))
+            "lines",
+            lambda line: F.struct(line["hash"], F.size(line["words"]).alias("n_words"), line_windows(line["hashes"]).alias("windows")),
         ).alias("lines"),
     )
 
@@ -96,23 +110,46 @@ def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str)
 def boilerplate_lines(profiles: DataFrame, folder: str, max_line_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """(host, hash) of the lines that too many differing documents of a host share.
 
-    Lines are counted first; signs are compared only for those above the limit, which go to
-    ``folder``.
+    Different texts are counted first; only those with a line above the limit are compared.
+    Intermediate tables go below ``folder``.
     """
-    held = profiles.select("host", "low", "high", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    spark = profiles.sparkSession
+    host = F.struct("host").alias("host")  # never null, so that rows of a null host are joined too
+    texts = materialize(
+        spark, profiles.select(host, "copy", "lines").groupBy("host", "copy").agg(F.min("lines").alias("lines")),
+        f"{folder}/texts",
+    )
     common = materialize(
-        profiles.sparkSession,
-        held.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")).where(
-            F.col("documents") > max_line_documents
-        ),
-        folder,
+        spark,
+        texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").agg(
+            F.count(F.lit(1)).alias("texts")
+        ).where(F.col("texts") > max_line_documents),
+        f"{folder}/common",
+    )
+    lines = texts.select("host", "copy", F.explode("lines").alias("line")).select("host", "copy", "line.*")
+    marked = lines.join(broadcast_if_small(common), ["host", "hash"], "left")
+    shared = F.col("texts").isNotNull()
+    parts = materialize(
+        spark,
+        marked.groupBy("host", "copy").agg(
+            F.collect_set(F.when(shared, F.col("hash"))).alias("shared"),
+            F.array_distinct(F.flatten(F.collect_list(F.when(shared, F.col("windows"))))).alias("inside"),
+            F.array_distinct(F.flatten(F.collect_list(F.when(~shared, F.col("windows"))))).alias("outside"),
+        ).where(F.size("shared") > 0),
+        f"{folder}/parts",
     )
-    signs = _on_line(held, common).groupBy("c.host", "c.hash", "c.documents").agg(
-        ((F.approx_count_distinct("d.low") + F.approx_count_distinct("d.high")) / 2).alias("signs")
+    holders = parts.select("host", F.explode(F.array_union("inside", "outside")).alias("window")).groupBy(
+        "host", "window"
+    ).agg(F.count(F.lit(1)).alias("texts"))
+    outside = parts.select("host", "copy", F.explode("outside").alias("window")).join(holders, ["host", "window"])
+    alike = outside.groupBy("host", "copy").agg(F.sort_array(F.collect_list("texts")).alias("texts")).select(
+        "host", "copy", F.get("texts", F.floor(F.size("texts") / 2).cast("int")).alias("alike")
     )
-    return signs.where(
-        (F.col("signs") > max_line_documents) & (100 * F.col("signs") > MIN_DIFFERENT_PERCENT * F.col("documents"))
-    ).select("host", "hash")
+    # Texts with nothing outside the shared lines count once together.
+    documents = F.coalesce(F.sum(1 / F.col("alike")), F.lit(0)) + F.max(F.col("alike").isNull().cast("int"))
+    return parts.join(alike, ["host", "copy"], "left").select("host", "alike", F.explode("shared").alias("hash")).groupBy(
+        "host", "hash"
+    ).agg(F.round(documents, 6).alias("documents")).where(F.col("documents") > max_line_documents).select("host.host", "hash")
 
 
 def _on_line(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -130,7 +167,7 @@ def assess(
     spark = docs.sparkSession
     profiles = materialize(spark, profile(docs, id_column, text_column, host_column), f"{folder}/profiles")
     boilerplate = materialize(
-        spark, boilerplate_lines(profiles, f"{folder}/common", max_line_documents), f"{folder}/boilerplate"
+        spark, boilerplate_lines(profiles, f"{folder}/lines", max_line_documents), f"{folder}/boilerplate"
     )
     lines = profiles.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
     removed = _on_line(lines, boilerplate).groupBy("d.row").agg(

@@ -66,6 +66,20 @@ def test_boilerplate_is_removed_and_depleted_documents_go(spark, tmp_path):
     assert quality_rules.assess(docs.where("false"), str(tmp_path / "none")).count() == 0
 
 
+def test_template_pages_are_depleted_beside_near_copies(spark, tmp_path):
+    rng = random.Random(6)
+    template = [prose(rng, 18) for _ in range(10)]
+    near = [prose(rng, 6) for _ in range(40)]
+    rows = [(i, "\n".join([*template[:5], prose(rng, 20), *template[5:]]), "host") for i in range(300)]
+    for i in range(1000, 1600):  # near copies with one word changed in a short line
+        changed = near[i % 40].split()
+        changed[i % 6] = prose(rng, 1)
+        rows.append((i, "\n".join([*near[: i % 40], " ".join(changed), *near[i % 40 + 1 :]]), "host"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = quality_rules.assess(docs, str(tmp_path / "pages")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(300))
+
+
 def test_classifier_is_accurate_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
