@@ -80,6 +80,27 @@ def test_template_pages_are_depleted_beside_near_copies(spark, tmp_path):
     assert {r.doc_id for r in found if not r.kept} == set(range(300))
 
 
+def test_copies_do_not_hide_a_shared_line(spark, tmp_path):
+    rng = random.Random(7)
+    notice = prose(rng, 80)
+    texts = [f"{notice}\n{prose(rng, 20)}" for _ in range(100)]
+    rows = [(i, text, None) for i, text in enumerate(texts)] + [(i, texts[0], None) for i in range(1000, 2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = quality_rules.assess(docs, str(tmp_path / "copies")).collect()
+    assert len(found) == len(rows) and not any(r.kept for r in found)
+
+
+def test_shared_lines_are_counted_exactly(spark, tmp_path):
+    rng = random.Random(8)
+    rows = []
+    for host in range(60):  # every other host has one document more than the limit
+        notice = prose(rng, 80)
+        rows += [(host, f"{notice}\n{prose(rng, 20)}", f"host{host}") for _ in range(20 + host % 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = quality_rules.assess(docs, str(tmp_path / "limit")).collect()
+    assert all(r.kept == (r.doc_id % 2 == 0) for r in found)
+
+
 def test_classifier_is_accurate_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
