@@ -24,7 +24,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.joins import broadcast_if_small, without_ids
+from orchard.llm.joins import ROW, broadcast_if_small, numbered, without_rows
 from orchard.sources.storage import materialize, read_table, run_folder
 
 BUCKET_HASHES = 1 << 16
@@ -90,9 +90,11 @@ def duplicate_groups(
 
 
 def drop_copies(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one id of every group of equal texts."""
-    groups = duplicate_groups(docs, folder, id_column=id_column, text_column=text_column)
-    return without_ids(docs, groups.where(F.col(id_column) != F.col("keep_id")), id_column)
+    """``docs`` with one row of every group of equal texts: one with the largest id."""
+    rows = numbered(docs, f"{folder}/rows")
+    keys = rows.select(F.struct(F.col(id_column).alias("id"), ROW).alias("key"), F.col(text_column).alias("text"))
+    groups = duplicate_groups(keys, folder, id_column="key", text_column="text")
+    return without_rows(rows, groups.where("key != keep_id").select(f"key.{ROW}"))
 
 
 # The same result as document_copies, as a DuckDB statement.

@@ -1,12 +1,15 @@
-"""Joins that broadcast a side only after counting it."""
+"""Joins that broadcast a side only after counting it, and rows dropped by number."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.sources.storage import materialize
+
 # Rows of a few numbers each: some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 1_000_000
+ROW = "_row_number"
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -18,6 +21,14 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped``. Rows with a null id stay."""
-    return docs.join(broadcast_if_small(dropped.select(id_column).distinct()), id_column, "left_anti").select(docs.columns)
+def numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, as ids may be null or repeated.
+
+    Written to ``folder``, so that a row has the same number whenever it is read.
+    """
+    return materialize(docs.sparkSession, docs.withColumn(ROW, F.monotonically_increasing_id()), folder)
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` without those whose numbers are in ``dropped``, and without numbers."""
+    return rows.join(broadcast_if_small(dropped.select(ROW)), ROW, "left_anti").drop(ROW)

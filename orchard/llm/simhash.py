@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.components import connected_components
-from orchard.llm.joins import without_ids
+from orchard.llm.joins import ROW, numbered, without_rows
 from orchard.sources.storage import materialize, read_table, run_folder
 
 SHINGLE_WORDS = 3
@@ -158,9 +158,12 @@ def drop_near_duplicates(
     docs: DataFrame, folder: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
-    """``docs`` with the smallest id of every group of linked documents."""
-    groups = near_duplicates(docs, folder, shingle_words, max_bits, id_column, text_column)
-    return without_ids(docs, groups.where(F.col(id_column) != F.col("component_id")), id_column)
+    """``docs`` with one row of every group of linked documents: one with the smallest id."""
+    rows = numbered(docs, f"{folder}/rows")
+    unnamed = F.col(id_column).isNull().alias("unnamed")  # null ids come last
+    keys = rows.select(F.struct(unnamed, F.col(id_column).alias("id"), ROW).alias("key"), F.col(text_column).alias("text"))
+    groups = near_duplicates(keys, folder, shingle_words, max_bits, "key", "text")
+    return without_rows(rows, groups.where("key != component_id").select(f"key.{ROW}"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -93,3 +93,11 @@ def test_near_duplicate_groups(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 3, 9]
     assert simhash.near_duplicates(docs.where("false"), str(tmp_path / "none")).count() == 0
     assert exact_dedup.duplicate_groups(docs.where("false"), str(tmp_path / "nothing")).count() == 0
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, simhash.drop_near_duplicates])
+def test_one_row_of_every_text_stays_whatever_its_id(spark, tmp_path, drop):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(5, one), (5, two), (4, one), (6, one), (None, three), (None, three), (7, two), (3, two), (7, two)]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "rows"))
+    assert sorted(r.text for r in kept.collect()) == [one, two, three]
