@@ -12,9 +12,10 @@ from the start, so that copies cost nothing further.
 3. Survivors are verified on their whole sets. Only verified pairs are links.
 
 Groups matter here, not pairs, so nothing is verified within a group that is already
-connected. Each round verifies the most similar candidates of every set and joins what they
-link; the next one takes more, but only between different groups. The rounds end when no
-candidate between two groups is left unverified, so no link is lost by taking the best first.
+connected. First, the most similar candidates of every set are verified, which connects nearly
+all that belongs together. Sets with more candidates than that then meet again where a band
+holds different groups. There, every candidate pair between two groups is verified until the
+groups are joined, so no link is lost by taking the best first.
 
 Documents without words have an empty set and are linked with nothing. Null texts count as
 empty. Rows with null or repeated ids are compared like others; a group's id is its smallest
@@ -45,10 +46,11 @@ BAND_HASHES = 6
 SIGNATURE = BANDS * BAND_HASHES
 BATCH = 30
 MISS_PROBABILITY = 1e-3
-# Candidates of a set that the first round verifies; each further round takes eight times more.
+# Most similar candidates of every set that are verified first.
 BEST = 4
-# Members of a band that one task compares with each other or with as many others.
-CHUNK = 4096
+# Members of a band, and hashes in their sets, that are compared with as many others at once.
+CHUNK = 1024
+CHUNK_HASHES = 1 << 20
 # Hashes worked on at once, so that very long texts need no more memory than others.
 HASHES_AT_ONCE = 1024
 DOCUMENTS_AT_ONCE = 500
@@ -92,9 +94,9 @@ def shingle_sets(docs: DataFrame, shingle_words: int, id_column: str, text_colum
         bands = (low.astype(np.uint64).reshape(BANDS, BAND_HASHES) * _BAND_FACTORS).sum(axis=1)
         digest = xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
         signature = (low >> np.uint32(24)).astype(np.uint8)
-        return len(hashes), digest, bands.view(np.int64), signature.tobytes(), hashes.view(np.int64)
+        return len(hashes), digest, bands.view(np.int64), signature.tobytes(), hashes.tobytes()
 
-    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
     names = ["n_shingles", "set_hash", "bands", "signature", "hashes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +108,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int, id_column: str, text_colum
 
     id_type = key.schema["id"].dataType.simpleString()
     return key.mapInArrow(
-        run, f"id {id_type}, n_shingles long, set_hash long, bands array<long>, signature binary, hashes array<long>"
+        run, f"id {id_type}, n_shingles long, set_hash long, bands array<long>, signature binary, hashes binary"
     )
 
 
@@ -157,111 +159,168 @@ def similar_pairs(
     return tuple(np.concatenate(found, axis=1))
 
 
-def _best_rows(a: np.ndarray, matches: np.ndarray, n: int) -> np.ndarray:
+def best_rows(a: np.ndarray, matches: np.ndarray, n: int) -> np.ndarray:
     """Which pairs are among the ``n`` with most matches for their first row."""
     order = np.lexsort((-matches, a))
     rank = np.arange(len(order)) - np.searchsorted(a[order], a[order])
     return order[rank < n]
 
 
-def candidates(sets: DataFrame, folder: str, best: int, min_percent: int) -> DataFrame:
-    """(a, b, matches): for every set, its ``best`` + 1 likeliest partners in other components.
-
-    ``sets`` has ``set_hash``, ``component``, ``n_shingles``, ``bands`` and ``signature``.
+def similar(a: np.ndarray, others: list[np.ndarray], min_percent: int) -> np.ndarray:
+    """Which of the ``others`` are similar enough to ``a``; all are sorted distinct hashes."""
+    sizes = np.array([len(b) for b in others])
+    joined = np.concatenate(others)
+    equal = a[np.minimum(np.searchsorted(a, joined), len(a) - 1)] == joined
+    common = np.add.reduceat(equal, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * common >= min_percent * (len(a) + sizes - common)
+
+
+def joining_pairs(
+    a: np.ndarray, b: np.ndarray, component: np.ndarray, hashes: list[bytes], min_percent: int
+) -> list[tuple[int, int]]:
+    """Pairs of components joined by a verified pair of rows (a, b), until no pair joins more."""
+    joined, found = {}, []
+
+    def root(label: int) -> int:
+        while label in joined:
+            label = joined[label]
+        return label
+
+    order = np.argsort(a, kind="stable")
+    a, b = a[order], b[order]
+    for begin, end in zip(starts := np.flatnonzero(np.append(True, a[1:] != a[:-1])[: len(a)]), np.append(starts[1:], len(a))):
+        own = root(component[a[begin]])
+        others = [j for j in b[begin:end] if root(component[j]) != own]
+        if others:
+            sets = [np.frombuffer(hashes[j], np.uint64) for j in others]
+            for j in np.array(others)[similar(np.frombuffer(hashes[a[begin]], np.uint64), sets, min_percent)]:
+                if (other := root(component[j])) != (own := root(own)):
+                    joined[other] = own
+                    found.append((component[a[begin]], component[j]))
+    return found
+
+
+def dealt(sets: DataFrame, open_bands: DataFrame, columns: list[str]) -> DataFrame:
+    """The members of ``open_bands`` with their ``columns``, in groups to compare: ``band``,
+    ``group`` and ``side``, sorted by group and size.
+
+    A band with many members is cut into chunks. Each chunk is a group, as is each pair of
+    chunks, whose members have different sides.
     """
-    spark = sets.sparkSession
-    banded = sets.select("set_hash", "component", F.explode("bands").alias("band"))
-    open_bands = banded.groupBy("band").agg(
-        F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("band", F.ceil(F.col("members") / CHUNK).cast("int").alias("chunks"))
-    open_bands = materialize(spark, open_bands, f"{folder}/bands")
-    members = materialize(
-        spark, banded.join(broadcast_if_small(open_bands), "band").select("band", "chunks", "set_hash"), f"{folder}/members"
+    members = sets.select("set_hash", F.explode("bands").alias("band")).join(broadcast_if_small(open_bands), "band")
+    chunk = F.pmod(F.xxhash64("set_hash"), "chunks")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
+    groups = members.select("band", "set_hash", chunk.alias("chunk"), other.alias("other")).select(
+        F.xxhash64("band", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("group"),
+        (F.col("chunk") > F.col("other")).cast("long").alias("side"), "band", "set_hash",
     )
-    # A band with many members is cut into chunks, and each pair of chunks is compared by itself.
-    chunk = F.pmod(F.xxhash64("set_hash"), "chunks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    dealt = members.select("band", "set_hash", chunk.alias("chunk"), other.alias("other")).select(
-        "band", "set_hash", F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second"),
-        (F.col("chunk") > F.col("other")).cast("int").alias("side"),
-    )
-    described = dealt.join(sets.select("set_hash", "component", "n_shingles", "signature"), "set_hash")
-    group = F.xxhash64("band", "first", "second")
-    ordered = described.select(
-        group.alias("group"), "side", "component", "n_shingles", "set_hash", "signature"
-    ).repartition("group").sortWithinPartitions("group", "n_shingles", "set_hash")
+    described = groups.join(sets.select("set_hash", "component", "n_shingles", "signature", *columns), "set_hash")
+    rows = described.select("group", "side", "component", "n_shingles", "set_hash", "band", "signature", *columns)
+    return rows.repartition("group").sortWithinPartitions("group", "n_shingles", "set_hash")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole groups from batches sorted by ``group``."""
+    kept = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if kept is None else [*kept.to_batches(), batch])
+        groups = table["group"].to_numpy()
+        # The last group may go on in the next batch.
+        end = int(np.searchsorted(groups == groups[-1], True))
+        if end:
+            yield table.slice(0, end)
+        kept = table.slice(end)
+    if kept is not None:
+        yield kept
+
+
+def _candidate_rows(table: pa.Table, min_percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    return similar_pairs(*(table[c].to_numpy() for c in range(4)), signature, min_percent)
+
+
+def open_bands(sets: DataFrame, folder: str, condition: str) -> DataFrame:
+    """(band, chunks) of the bands with different components that meet ``condition``."""
+    chunks = F.ceil(F.greatest(F.col("members") / CHUNK, F.col("n_hashes") / CHUNK_HASHES))
+    found = sets.select("component", "n_shingles", "more", F.explode("bands").alias("band")).groupBy("band").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("n_hashes"), F.max("more").alias("more"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low < high").where(condition).select("band", chunks.alias("chunks"))
+    return materialize(sets.sparkSession, found, folder)
+
+
+def best_candidates(sets: DataFrame, folder: str, min_percent: int) -> DataFrame:
+    """(a, b, place): every set's likeliest partners, and one more if there are others."""
+    rows = dealt(sets, open_bands(sets, f"{folder}/bands", "true"), [])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if kept is None else [*kept.to_batches(), batch])
-            groups = table["group"].to_numpy()
-            # The last group may go on in the next batch.
-            end = int(np.searchsorted(groups == groups[-1], True))
-            if end:
-                yield compare(table.slice(0, end))
-            kept = table.slice(end)
-        if kept is not None:
-            yield compare(kept)
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        group, side, component, size, key = (table[c].to_numpy() for c in range(5))
-        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-        a, b, matches = similar_pairs(group, side, component, size, signature, min_percent)
-        rows = _best_rows(a, matches, best + 1)
-        return pa.record_batch([pa.array(x[rows]) for x in (key[a], key[b], matches)], ["a", "b", "matches"])
-
-    pairs = ordered.mapInArrow(run, "a long, b long, matches long").distinct()
+        for table in whole_groups(batches):
+            a, b, matches = _candidate_rows(table, min_percent)
+            best, key = best_rows(a, matches, BEST + 1), table["set_hash"].to_numpy()
+            yield pa.record_batch([pa.array(x[best]) for x in (key[a], key[b], matches)], ["a", "b", "matches"])
+
     order = Window.partitionBy("a").orderBy(F.desc("matches"), "b")
-    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best + 1)
+    pairs = rows.mapInArrow(run, "a long, b long, matches long").distinct()
+    return pairs.select("a", "b", F.row_number().over(order).alias("place")).where(F.col("place") <= BEST + 1)
 
 
-def verified(pairs: DataFrame, rows: DataFrame, distinct: DataFrame, min_percent: int) -> DataFrame:
-    """(a, b): the pairs whose whole sets are similar enough.
+def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """(a, b): the pairs whose whole sets are similar enough."""
+    used = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_hash")).distinct())
+    needed = sets.select("set_hash", "hashes").join(used, "set_hash", "left_semi")
+    of = lambda side: needed.select(F.col("set_hash").alias(side), F.col("hashes").alias(f"{side}_hashes"))
 
-    ``distinct`` names one ``row`` of ``rows`` for every ``set_hash``.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = ([np.frombuffer(h.as_py(), np.uint64) for h in column] for column in batch.columns[2:])
+            kept = [bool(similar(a, [b], min_percent)[0]) for a, b in zip(*sets)]
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+    both = pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_hashes", "b_hashes")
+    return both.mapInArrow(run, "a long, b long")
+
+
+def remaining_links(sets: DataFrame, folder: str, min_percent: int) -> DataFrame:
+    """(a, b): components joined by verified candidates that were not among the best.
+
+    Only sets with ``more`` candidates have such pairs. A pair is verified in the first of the
+    bands that it shares.
     """
-    used = pairs.select(F.explode(F.array("a", "b")).alias("set_hash")).distinct()
-    chosen = distinct.join(used, "set_hash", "left_semi").select("row")
-    needed = rows.select("row", "set_hash", "hashes").join(broadcast_if_small(chosen), "row", "left_semi")
-    of = lambda side: needed.select(F.col("set_hash").alias(side), F.col("hashes").alias(f"{side}_hashes"))
-    common = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    union = F.size("a_hashes") + F.size("b_hashes") - common
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= min_percent * union).select("a", "b")
+    rows = dealt(sets, open_bands(sets, f"{folder}/bands", "more"), ["bands", "hashes"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            a, b, _ = _candidate_rows(table, min_percent)
+            bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+            first = bands[a, (bands[a] == bands[b]).argmax(axis=1)] == table["band"].to_numpy()[a]
+            component = table["component"].to_numpy()
+            found = joining_pairs(a[first], b[first], component, table["hashes"].to_pylist(), min_percent)
+            links = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    return rows.mapInArrow(run, "a long, b long")
 
 
-def similar_sets(rows: DataFrame, distinct: DataFrame, folder: str, min_percent: int = MIN_PERCENT) -> DataFrame:
+def joined_components(sets: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """``sets`` with the components that ``links`` connect made one."""
+    links = materialize(sets.sparkSession, links, f"{folder}/links")
+    found = connected_components(links, folder).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    joined = sets.join(broadcast_if_small(found), "component", "left")
+    return joined.withColumn("component", F.coalesce("joined", "component")).drop("joined")
+
+
+def similar_sets(sets: DataFrame, folder: str, min_percent: int = MIN_PERCENT) -> DataFrame:
     """(set_hash, component) of every set; ``component`` is one of the sets it is linked to."""
-    spark, best, step, tested = rows.sparkSession, BEST, 0, None
-    sets = materialize(
-        spark,
-        rows.select("row", "set_hash", "n_shingles", "bands", "signature").join(
-            broadcast_if_small(distinct.select("row")), "row", "left_semi"
-        ).drop("row"),
-        f"{folder}/sets",
+    spark = sets.sparkSession
+    sets = sets.withColumn("component", F.col("set_hash")).withColumn("more", F.lit(False))
+    best = materialize(spark, best_candidates(sets, f"{folder}/best", min_percent), f"{folder}/best/pairs")
+    sets = joined_components(
+        sets, verified(best.where(F.col("place") <= BEST), sets, min_percent), f"{folder}/best/components"
     )
-    components = sets.select("set_hash", F.col("set_hash").alias("component"))
-    while True:
-        place = f"{folder}/{step}"
-        labelled = sets.join(components, "set_hash") if step else sets.withColumn("component", F.col("set_hash"))
-        pairs = materialize(spark, candidates(labelled, place, best, min_percent), f"{place}/pairs")
-        chosen = pairs.where(F.col("place") <= best).select("a", "b")
-        links = verified(chosen.join(tested, ["a", "b"], "left_anti") if tested else chosen, rows, distinct, min_percent)
-        for side in ("a", "b"):
-            of = components.select(F.col("set_hash").alias(side), F.col("component").alias(f"{side}_component"))
-            links = links.join(of, side)
-        links = links.select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
-        joined = connected_components(materialize(spark, links, f"{place}/links"), f"{place}/components")
-        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("joined"))
-        components = materialize(
-            spark,
-            components.join(joined, "component", "left").select("set_hash", F.coalesce("joined", "component").alias("component")),
-            f"{place}/labels",
-        )
-        if pairs.where(F.col("place") > best).isEmpty():
-            return components
-        tested = tested.unionByName(chosen) if tested else chosen
-        best, step = 8 * best, step + 1
+    more = best.where(F.col("place") > BEST).select(F.col("a").alias("set_hash"), F.lit(True).alias("truncated"))
+    sets = sets.join(broadcast_if_small(more), "set_hash", "left").withColumn("more", F.col("truncated").isNotNull())
+    rest = remaining_links(sets, f"{folder}/rest", min_percent)
+    return joined_components(sets.select("set_hash", "component"), rest, f"{folder}/rest/components")
 
 
 def near_duplicates(
@@ -278,7 +337,8 @@ def near_duplicates(
     distinct = materialize(
         spark, filled.groupBy("set_hash").agg(F.min("id").alias("low"), F.min("row").alias("row")), f"{folder}/distinct"
     )
-    found = similar_sets(filled, distinct, f"{folder}/similar", min_percent).join(distinct, "set_hash")
+    sets = filled.join(broadcast_if_small(distinct.select("row")), "row", "left_semi").drop("row", "id")
+    found = similar_sets(sets, f"{folder}/similar", min_percent).join(distinct, "set_hash")
     ids = found.groupBy("component").agg(F.min("low").alias("component_id"))
     of_set = found.join(ids, "component").select("set_hash", "component_id")
     grouped = filled.select("set_hash", "id", "n_shingles").join(of_set, "set_hash")

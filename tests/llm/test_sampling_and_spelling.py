@@ -130,7 +130,7 @@ def test_minhash_groups_match_all_pairs(spark, tmp_path, monkeypatch):
     rows += [(None, texts[30]), (7, texts[60]), (2000, None), (2001, " "), (2002, "one two"), (2003, "One  TWO"), (None, "alone")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, bands string").repartition(5)
     expected = slow_groups(rows)
-    for chunk, best in ((4096, 4), (3, 1)):  # small bounds give many chunks and rounds
+    for chunk, best in ((1024, 4), (3, 1)):  # small bounds give many chunks and leave many pairs for later
         monkeypatch.setattr(minhash, "CHUNK", chunk)
         monkeypatch.setattr(minhash, "BEST", best)
         assert by_text(minhash.near_duplicates(docs, str(tmp_path / str(chunk))).collect()) == by_text(expected)
