@@ -1,10 +1,10 @@
 """Mini-batch training of feed-forward networks (momentum, rate decay, L2, sparsity,
 dropout and input masking).
 
-Training is a sequence of small synchronous steps. For every mini-batch one Spark job
-runs the forward and backward pass over the batch's rows in Arrow batches with NumPy,
-using the current weights shipped with the task, and the partial sums are added (see
-:mod:`orchard.operators.partials`); the driver applies the update.
+Training is a sequence of small synchronous steps. Every mini-batch runs one short Spark job
+over its own rows (see :mod:`orchard.operators.batch_store`): tasks do the forward and backward
+pass with NumPy, using the current weights shipped with the task, and the driver adds their
+gradients and applies the update.
 With a sparsity penalty a first pass per batch measures the hidden units' mean
 activations, because the penalty uses the running mean updated from the current batch.
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators import neural as NN
-from orchard.operators.partials import sum_partials
+from orchard.operators.batch_store import BatchStore
 from orchard.operators.prepare import batch_of, n_batches
 
 TANH_A = 1.7159
@@ -158,55 +158,23 @@ def gradients(ws, acts, masks, y, cfg: TrainConfig, running):
     return grads, float((e * e).sum())
 
 
-def _batch_arrays(batch, width):
-    import pyarrow.compute as pc
+def _activation_sums(ws, cfg: TrainConfig, epoch: int):
+    """Block function: the number of rows and each hidden unit's summed activation."""
 
-    x = np.asarray(pc.list_flatten(batch.column("features")).to_numpy(zero_copy_only=False), dtype=float)
-    y = np.asarray(pc.list_flatten(batch.column("label")).to_numpy(zero_copy_only=False), dtype=float)
-    keys = np.asarray(batch.column("row_key").to_numpy(zero_copy_only=False)).astype(np.int64).view(np.uint64)
-    return x.reshape(-1, width), y.reshape(batch.num_rows, -1), keys
-
-
-def _sum_vectors(df: DataFrame, fn, size: int) -> np.ndarray:
-    return sum_partials(df, fn, size)
-
-
-def _activation_task(ws, cfg: TrainConfig, epoch: int, width: int):
-    import pyarrow as pa
-
-    hidden = [w.shape[0] for w in ws[:-1]]
-
-    def run(batches):
-        total = np.zeros(1 + sum(hidden))
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x, _, keys = _batch_arrays(b, width)
-            acts, _ = forward_train(ws, x, keys, cfg, epoch)
-            total[0] += b.num_rows
-            total[1:] += np.concatenate([a.sum(0) for a in acts[1:-1]]) if hidden else 0.0
-        yield pa.RecordBatch.from_pydict({"v": [total.tolist()]})
+    def run(x, y, keys):
+        acts, _ = forward_train(ws, x, keys, cfg, epoch)
+        return np.concatenate([[len(x)], *(a.sum(0) for a in acts[1:-1])])
 
     return run
 
 
-def _gradient_task(ws, cfg: TrainConfig, epoch: int, width: int, running):
-    import pyarrow as pa
-
-    size = 2 + sum(w.size for w in ws)
+def _gradient_sums(ws, cfg: TrainConfig, epoch: int, running):
+    """Block function: the number of rows and the summed gradient of every weight."""
 
-    def run(batches):
-        total = np.zeros(size)
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x, y, keys = _batch_arrays(b, width)
-            acts, masks = forward_train(ws, x, keys, cfg, epoch)
-            grads, sse = gradients(ws, acts, masks, y, cfg, running)
-            total[0] += b.num_rows
-            total[1] += sse
-            total[2:] += np.concatenate([g.ravel() for g in grads])
-        yield pa.RecordBatch.from_pydict({"v": [total.tolist()]})
+    def run(x, y, keys):
+        acts, masks = forward_train(ws, x, keys, cfg, epoch)
+        grads, _ = gradients(ws, acts, masks, y, cfg, running)
+        return np.concatenate([[len(x)], *(g.ravel() for g in grads)])
 
     return run
 
@@ -225,11 +193,10 @@ def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None
     Returns the network in scoring mode and, per epoch, the half mean squared error of the
     epoch's final weights over the training rows and (if given) the validation rows.
     """
-    width = cfg.layers[0]
     data = rows.select(
         *keys, NN.targets(rows, cfg.layers[-1]).alias("label"), "features", F.xxhash64(*keys).alias("row_key")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    tagged = None
+    store = None
     try:
         m = data.count()
         b = n_batches(m, cfg.batch_size)
@@ -240,29 +207,24 @@ def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None
         rate = cfg.step
         losses = []
         for epoch in range(1, cfg.epochs + 1):
-            # Batches are dealt once an epoch and lie together in the cache, whose blocks are
-            # skipped by their smallest and largest batch number.
-            last, tagged = tagged, data.withColumn("_batch", batch_of(cfg.seed, epoch, list(keys), b)).select(
-                "_batch", "label", "features", "row_key"
-            ).repartitionByRange("_batch").sortWithinPartitions("_batch").persist(StorageLevel.MEMORY_AND_DISK)
-            if last is not None:
-                last.unpersist()
+            if store is not None:
+                store.close()
+            dealt = data.withColumn("batch", batch_of(cfg.seed, epoch, list(keys), b))
+            store = BatchStore(dealt, m, b, cfg.layers[0] + cfg.layers[-1])
             for k in range(b):
-                batch = tagged.where(F.col("_batch") == k).select("label", "features", "row_key")
                 if cfg.sparsity_penalty > 0:
-                    s = _sum_vectors(batch, _activation_task(ws, cfg, epoch, width), 1 + sum(hidden))
+                    s = store.sum(k, _activation_sums(ws, cfg, epoch), 1 + sum(hidden))
                     if s[0] == 0:
                         continue
                     offset = 1
                     for i, h in enumerate(hidden):
                         running[i] = cfg.running_decay * running[i] + (1 - cfg.running_decay) * s[offset:offset + h] / s[0]
                         offset += h
-                size = 2 + sum(w.size for w in ws)
-                tot = _sum_vectors(batch, _gradient_task(ws, cfg, epoch, width, running), size)
+                tot = store.sum(k, _gradient_sums(ws, cfg, epoch, running), 1 + sum(w.size for w in ws))
                 n = tot[0]
                 if n == 0:
                     continue
-                offset = 2
+                offset = 1
                 for l, w in enumerate(ws):
                     g = tot[offset:offset + w.size].reshape(w.shape) / n
                     offset += w.size
@@ -278,8 +240,8 @@ def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None
         return TrainResult(NN.Network(ws, cfg.activation, cfg.output, cfg.dropout), losses)
     finally:
         data.unpersist()
-        if tagged is not None:
-            tagged.unpersist()
+        if store is not None:
+            store.close()
 
 
 def save_network(spark: SparkSession, net: NN.Network, path: str) -> None:

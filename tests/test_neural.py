@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orchard.operators import batch_store
 from orchard.operators import neural as NN
 from orchard.operators import nn_training as T
 
@@ -121,3 +122,21 @@ def test_keyed_masks_have_the_requested_rate():
 def test_softmax_output_is_rejected():
     with pytest.raises(ValueError):
         T.TrainConfig(layers=[2, 2, 2], output="softmax")
+
+
+@pytest.mark.parametrize("values", [1, 40, 1 << 18])
+def test_a_batch_lies_in_its_own_partitions(spark, monkeypatch, values):
+    monkeypatch.setattr(batch_store, "PARTITION_VALUES", values)  # batches spread over, or sharing, partitions
+    rows = spark.range(60).select(
+        (F.col("id") % 7).cast("int").alias("batch"), F.array(F.col("id").cast("double")).alias("label"),
+        F.array(F.lit(1.0), F.col("id").cast("double")).alias("features"), F.xxhash64("id").alias("row_key"),
+    )
+    store = batch_store.BatchStore(rows, 60, 8, 3)
+    try:
+        assert store.blocks.getNumPartitions() == -(-8 // store.shared) * store.parts
+        for batch in range(8):  # the last one has no rows
+            found = store.sum(batch, lambda x, y, keys: np.array([len(keys), x[:, 1].sum(), y.sum()]), 3)
+            own = range(batch, 60, 7) if batch < 7 else []
+            assert found.tolist() == [len(own), sum(own), sum(own)]
+    finally:
+        store.close()
