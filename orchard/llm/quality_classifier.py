@@ -32,6 +32,8 @@ VECTORS = 1 << 17
 DIMENSIONS = 16
 NGRAMS = (3, 4)
 MAX_TRAINING_DOCUMENTS = 4000
+# Longer documents are left out of training, which bounds what is sent to the driver.
+MAX_TRAINING_BYTES = 1 << 16
 EPOCHS = 5
 LEARNING_RATE = 0.5
 SEED = 17
@@ -138,24 +140,33 @@ def fit(
     text_column: str = "text", max_documents: int = MAX_TRAINING_DOCUMENTS,
 ) -> Classifier:
     """Train on labelled documents that are not held out: all of them, or the
-    ``max_documents`` whose hashed ids are smallest."""
+    ``max_documents`` whose hashed ids are smallest. Those above ``MAX_TRAINING_BYTES`` are
+    left out."""
     chosen = labels.where(F.col(label_column).isin(0, 1) & ~held_out(id_column)).select(
         F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")
     ).orderBy(F.xxhash64("id"), "id", "label").limit(max_documents)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(
+        F.coalesce(F.octet_length(text_column), F.lit(0)) <= MAX_TRAINING_BYTES
+    ).join(F.broadcast(chosen), "id")
     found = rows.orderBy(F.xxhash64("id"), "id", "label").limit(max_documents).select("text", "label").toArrow()
     return train(found["text"].to_pylist(), found["label"].to_pylist())
 
 
-def score(docs: DataFrame, classifier: Classifier, text_column: str = "text", score_column: str = "score") -> DataFrame:
-    """``docs`` with the probability of label 1 in ``score_column``."""
-    model = docs.sparkSession.sparkContext.broadcast(classifier)
+def probability(spark: SparkSession, classifier: Classifier, text_column: str = "text") -> Column:
+    """The probability of label 1, as a column expression."""
+    # Plain values, as a broadcast object's class would have to be installed on the executors.
+    model = spark.sparkContext.broadcast((classifier.shares, classifier.bias))
 
     @F.pandas_udf("double")
-    def probability(texts):
-        return texts.map(model.value.score)
+    def score_texts(texts):
+        return texts.map(Classifier(*model.value).score)
+
+    return score_texts(F.coalesce(F.col(text_column), F.lit("")))
 
-    return docs.withColumn(score_column, probability(F.coalesce(text_column, F.lit(""))))
+
+def score(docs: DataFrame, classifier: Classifier, text_column: str = "text", score_column: str = "score") -> DataFrame:
+    """``docs`` with the probability of label 1 in ``score_column``."""
+    return docs.withColumn(score_column, probability(docs.sparkSession, classifier, text_column))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

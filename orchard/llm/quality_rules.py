@@ -8,12 +8,12 @@ boilerplate and is removed; a document that loses most of its words that way is
 rejected.
 
 Copies and near copies of one document share their lines, which would make the whole text
-look like boilerplate, while pages of one template share most lines too and differ in the
-rest. So equal texts count once, and others are told apart by what they hold outside the
-shared lines: where most three-word windows there occur in n texts of the host, the text
-counts as one n-th of a document. A group of near copies thus counts about once, however
-large it is, and takes nothing from the count of other documents. Removing copies is left to
-de-duplication.
+look like boilerplate. So equal texts count once. A near copy holds edited versions of lines
+that many others hold unchanged: where at least half of the three-word windows outside a
+text's shared lines occur inside some shared line of the host, the text is not counted. A
+page of a template is counted, as what it adds to the template lies in none of the shared
+lines, and so is a page put together from shared lines only. All counts are exact. Removing
+copies is left to de-duplication.
 
 All steps are DataFrame operations. Null texts have no words and are rejected. Rows with a
 null host form a host of their own; rows with null or repeated ids are judged one by one.
@@ -33,8 +33,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Differing documents of a host that may share a line before it counts as boilerplate.
 MAX_LINE_DOCUMENTS = 20
-# Windows kept of every line to compare texts by: those with the smallest hashes.
-LINE_WINDOWS = 8
 # A document that loses more of its words than this is depleted.
 MAX_REMOVED_PERCENT = 70
 
@@ -48,10 +46,16 @@ def line_hash(words: Column) -> Column:
     return F.xxhash64(F.lower(F.array_join(words, " ")))
 
 
-def line_windows(hashes: Column) -> Column:
-    """The smallest hashes of a line's three-word windows; the first two windows are shorter."""
-    windows = F.transform(hashes, lambda word, i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1), word))
-    return F.slice(F.sort_array(windows), 1, LINE_WINDOWS)
+def line_windows(words: Column) -> Column:
+    """Hashes of a line's three-word windows; the first two windows are shorter."""
+    hashes = F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+    return F.transform(hashes, lambda word, i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1), word))
+
+
+def lines_of(text: Column) -> Column:
+    """The lines of a text that have words, as ``line`` and ``words``."""
+    split = F.transform(F.split(text, "\n"), lambda line: F.struct(line.alias("line"), words_of(line).alias("words")))
+    return F.filter(split, lambda line: F.size(line["words"]) > 0)
 
 
 def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
@@ -60,18 +64,9 @@ def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str)
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
         F.col(host_column).alias("host"), F.coalesce(text_column, F.lit("")).alias("text"),
     )
-    lines = texts.withColumn(
+    lines = texts.withColumn("lines", lines_of(F.col("text"))).withColumn("words", F.flatten("lines.words")).withColumn(
         "lines",
-        F.filter(
-            F.transform(F.split("text", "\n"), lambda line: F.struct(line.alias("line"), words_of(line).alias("words"))),
-            lambda line: F.size(line["words"]) > 0,
-        ),
-    ).withColumn("words", F.flatten("lines.words")).withColumn(
-        "lines",
-        F.transform("lines", lambda line: F.struct(
-            line["line"], line["words"], line_hash(line["words"]).alias("hash"),
-            F.transform(line["words"], lambda word: F.xxhash64(F.lower(word))).alias("hashes"),
-        )),
+        F.transform("lines", lambda line: F.struct(line["line"], line["words"], line_hash(line["words"]).alias("hash"))),
     )
 
     # Hashes of all three-word windows. Only texts with repeated windows need more.
@@ -100,56 +95,69 @@ def profile(docs: DataFrame, id_column: str, text_column: str, host_column: str)
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines.line"))).cast("long").alias("n_dup_lines"),
         F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.transform(
-            "lines",
-            lambda line: F.struct(line["hash"], F.size(line["words"]).alias("n_words"), line_windows(line["hashes"]).alias("windows")),
-        ).alias("lines"),
+        F.transform("lines", lambda line: F.struct(line["hash"], F.size(line["words"]).alias("n_words"))).alias("lines"),
+    )
+
+
+def near_copies(holders: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """(host, copy) of the ``holders`` of shared lines whose other lines are edits of shared ones.
+
+    ``holders`` has ``host``, ``copy``, ``text_hash`` and ``shared``, the hashes of its shared
+    lines; ``texts`` has ``host`` and ``text``.
+    """
+    lines = texts.withColumn("text_hash", F.xxhash64("text")).join(
+        broadcast_if_small(holders), ["host", "text_hash"]
+    ).select("host", "copy", "shared", lines_of(F.col("text")).alias("lines"))
+    within = lambda line: F.array_contains("shared", line_hash(line["words"]))
+    windows = lambda chosen: F.array_distinct(F.flatten(F.transform(chosen, lambda line: line_windows(line["words"]))))
+    parts = materialize(
+        texts.sparkSession,
+        lines.select(
+            "host", "copy", windows(F.filter("lines", within)).alias("inside"),
+            windows(F.filter("lines", lambda line: ~within(line))).alias("outside"),
+        ),
+        f"{folder}/parts",
     )
+    inside = parts.select("host", F.explode("inside").alias("window")).distinct().withColumn("found", F.lit(1))
+    outside = parts.select("host", "copy", F.explode("outside").alias("window"))
+    # Every copy of a text adds the same numbers, so their ratio is that of one copy.
+    found = outside.join(broadcast_if_small(inside), ["host", "window"], "left").groupBy("host", "copy")
+    return found.agg(F.count("found").alias("found"), F.count(F.lit(1)).alias("windows")).where(
+        2 * F.col("found") >= F.col("windows")
+    ).select("host", "copy")
 
 
-def boilerplate_lines(profiles: DataFrame, folder: str, max_line_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """(host, hash) of the lines that too many differing documents of a host share.
+def boilerplate_lines(
+    profiles: DataFrame, texts: DataFrame, folder: str, max_line_documents: int = MAX_LINE_DOCUMENTS
+) -> DataFrame:
+    """(host, hash) of the lines that too many distinct documents of a host share.
 
-    Different texts are counted first; only those with a line above the limit are compared.
-    Intermediate tables go below ``folder``.
+    Different texts are counted first; only those with a line above the limit are looked at
+    again. ``texts`` has ``host`` and ``text``. Intermediate tables go below ``folder``.
     """
     spark = profiles.sparkSession
     host = F.struct("host").alias("host")  # never null, so that rows of a null host are joined too
-    texts = materialize(
-        spark, profiles.select(host, "copy", "lines").groupBy("host", "copy").agg(F.min("lines").alias("lines")),
+    distinct = materialize(
+        spark,
+        profiles.select(host, "copy", "text_hash", F.array_distinct("lines.hash").alias("hashes")).groupBy("host", "copy").agg(
+            F.min("text_hash").alias("text_hash"), F.min("hashes").alias("hashes")
+        ),
         f"{folder}/texts",
     )
+    lines = distinct.select("host", "copy", "text_hash", F.explode("hashes").alias("hash"))
+    above = F.col("texts") > max_line_documents
     common = materialize(
-        spark,
-        texts.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").agg(
-            F.count(F.lit(1)).alias("texts")
-        ).where(F.col("texts") > max_line_documents),
-        f"{folder}/common",
-    )
-    lines = texts.select("host", "copy", F.explode("lines").alias("line")).select("host", "copy", "line.*")
-    marked = lines.join(broadcast_if_small(common), ["host", "hash"], "left")
-    shared = F.col("texts").isNotNull()
-    parts = materialize(
-        spark,
-        marked.groupBy("host", "copy").agg(
-            F.collect_set(F.when(shared, F.col("hash"))).alias("shared"),
-            F.array_distinct(F.flatten(F.collect_list(F.when(shared, F.col("windows"))))).alias("inside"),
-            F.array_distinct(F.flatten(F.collect_list(F.when(~shared, F.col("windows"))))).alias("outside"),
-        ).where(F.size("shared") > 0),
-        f"{folder}/parts",
+        spark, lines.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("texts")).where(above), f"{folder}/common"
     )
-    holders = parts.select("host", F.explode(F.array_union("inside", "outside")).alias("window")).groupBy(
-        "host", "window"
-    ).agg(F.count(F.lit(1)).alias("texts"))
-    outside = parts.select("host", "copy", F.explode("outside").alias("window")).join(holders, ["host", "window"])
-    alike = outside.groupBy("host", "copy").agg(F.sort_array(F.collect_list("texts")).alias("texts")).select(
-        "host", "copy", F.get("texts", F.floor(F.size("texts") / 2).cast("int")).alias("alike")
+    held = lines.join(broadcast_if_small(common.select("host", "hash")), ["host", "hash"])
+    holders = materialize(
+        spark, held.groupBy("host", "copy", "text_hash").agg(F.collect_list("hash").alias("shared")), f"{folder}/holders"
     )
-    # Texts with nothing outside the shared lines count once together.
-    documents = F.coalesce(F.sum(1 / F.col("alike")), F.lit(0)) + F.max(F.col("alike").isNull().cast("int"))
-    return parts.join(alike, ["host", "copy"], "left").select("host", "alike", F.explode("shared").alias("hash")).groupBy(
-        "host", "hash"
-    ).agg(F.round(documents, 6).alias("documents")).where(F.col("documents") > max_line_documents).select("host.host", "hash")
+    copies = materialize(spark, near_copies(holders, texts.select(host, "text"), folder), f"{folder}/copies")
+    counted = holders.join(broadcast_if_small(copies), ["host", "copy"], "left_anti")
+    return counted.select("host", F.explode("shared").alias("hash")).groupBy("host", "hash").agg(
+        F.count(F.lit(1)).alias("texts")
+    ).where(above).select("host.host", "hash")
 
 
 def _on_line(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -166,8 +174,9 @@ def assess(
     its boilerplate lines. Intermediate tables go below ``folder``, which must be new."""
     spark = docs.sparkSession
     profiles = materialize(spark, profile(docs, id_column, text_column, host_column), f"{folder}/profiles")
+    texts = docs.select(F.col(host_column).alias("host"), F.coalesce(text_column, F.lit("")).alias("text"))
     boilerplate = materialize(
-        spark, boilerplate_lines(profiles, f"{folder}/lines", max_line_documents), f"{folder}/boilerplate"
+        spark, boilerplate_lines(profiles, texts, f"{folder}/lines", max_line_documents), f"{folder}/boilerplate"
     )
     lines = profiles.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
     removed = _on_line(lines, boilerplate).groupBy("d.row").agg(

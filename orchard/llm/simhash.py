@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.components import connected_components
-from orchard.llm.joins import ROW, numbered, without_rows
+from orchard.llm.joins import row_key, without_copies
 from orchard.sources.storage import materialize, read_table, run_folder
 
 SHINGLE_WORDS = 3
@@ -159,11 +159,12 @@ def drop_near_duplicates(
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """``docs`` with one row of every group of linked documents: one with the smallest id."""
-    rows = numbered(docs, f"{folder}/rows")
-    unnamed = F.col(id_column).isNull().alias("unnamed")  # null ids come last
-    keys = rows.select(F.struct(unnamed, F.col(id_column).alias("id"), ROW).alias("key"), F.col(text_column).alias("text"))
-    groups = near_duplicates(keys, folder, shingle_words, max_bits, "key", "text")
-    return without_rows(rows, groups.where("key != component_id").select(f"key.{ROW}"))
+    key = row_key(id_column, text_column)
+    groups = near_duplicates(
+        docs.select(key.alias("key"), F.col(text_column).alias("text")), folder, shingle_words, max_bits, "key", "text"
+    )
+    verdicts = groups.select("key", (F.col("key") == F.col("component_id")).alias("stays"))
+    return without_copies(docs, key, verdicts, f"{folder}/dropped")
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

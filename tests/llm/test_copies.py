@@ -18,20 +18,42 @@ def test_exact_copies_match_sql(spark):
         assert_same_rows(exact_dedup.document_copies(spark, folder), exact_dedup.DOCUMENT_COPIES_SQL, folder)
 
 
-def test_directory_doubles_until_buckets_fit(spark, tmp_path):
+def test_only_overfull_buckets_split(spark, tmp_path):
+    values = [i << 56 for i in range(8)] + [(1 << 62) + i for i in range(6)] + [-1 - i for i in range(3)]
+    hashes = spark.createDataFrame([(v,) for v in values], "hash long")
+    directory = exact_dedup.build_directory(hashes, str(tmp_path / "splits"), bucket_hashes=4)
+    rows = exact_dedup.in_buckets(hashes, directory).collect()
+    held = {}
+    for r in rows:
+        assert r.bucket == (r.hash % (1 << 64)) >> (64 - r.depth)
+        held.setdefault((r.depth, r.bucket), []).append(r.hash)
+    assert len(rows) == len(values) and set(held) == {tuple(r) for r in directory.collect()}
+    # The six neighbours need 62 bits to part; the others stay where they fit.
+    assert len({depth for depth, _ in held}) > 2 and all(len(h) <= 4 or depth == 62 for (depth, _), h in held.items())
+
+
+def test_a_later_batch_is_looked_up_in_the_index(spark, tmp_path):
     rows = [(i, f"Text {i % 50}", "x") for i in range(300)] + [(None, "TEXT 1", "x"), (7, None, None), (8, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, hash string")
     groups = exact_dedup.duplicate_groups(docs, str(tmp_path / "index"), bucket_hashes=4).collect()
     assert len(groups) == len(rows)
-    assert {(r.keep_id, r.group_size) for r in groups if r.doc_id == 1} == {(251, 7)}
-    assert {(r.keep_id, r.group_size) for r in groups if r.doc_id is None} == {(251, 7)}
-    hashes = spark.read.parquet(str(tmp_path / "index/hashes"))
-    depth = exact_dedup.directory_depth(hashes, 4)
-    assert hashes.groupBy(exact_dedup.bucket(depth)).count().agg({"count": "max"}).first()[0] <= 4
+    assert {(r.keep_id, r.group_size) for r in groups if r.doc_id in (1, None)} == {(251, 7)}
+    assert spark.read.parquet(str(tmp_path / "index/directory")).count() > 8
+    later = spark.createDataFrame([(900, "tExt 3"), (901, "new"), (902, None)], "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.look_up(later, str(tmp_path / "index")).collect()}
+    assert found == {900: (253, 6), 901: (None, None), 902: (8, 2)}
     kept = exact_dedup.drop_copies(docs.where("doc_id > 8"), str(tmp_path / "drop"))
     assert kept.count() == 50 and kept.columns == docs.columns
 
 
+def test_texts_with_one_hash_are_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "hashed_texts", lambda docs, i, t: docs.selectExpr(
+        f"{i} as id", f"{t} as text", "cast(length(text) as long) as hash"))
+    docs = spark.createDataFrame([(i, "abc"[i % 3] * (1 + i % 2)) for i in range(60)], "doc_id long, text string")
+    groups = exact_dedup.duplicate_groups(docs, str(tmp_path / "index")).collect()
+    assert {(r.doc_id % 6, r.keep_id, r.group_size) for r in groups} == {(k, 54 + k, 10) for k in range(6)}
+
+
 def slow_fingerprint(text: str, size: int = 3) -> int:
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
     words = [w for w in "".join(" " if c in " \t\n\v\f\r" else c for c in words).split(" ") if w]
@@ -99,5 +121,6 @@ def test_near_duplicate_groups(spark, tmp_path):
 def test_one_row_of_every_text_stays_whatever_its_id(spark, tmp_path, drop):
     one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
     rows = [(5, one), (5, two), (4, one), (6, one), (None, three), (None, three), (7, two), (3, two), (7, two)]
-    kept = drop(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "rows"))
-    assert sorted(r.text for r in kept.collect()) == [one, two, three]
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in rows], "doc_id long, text string, _row_number int, key int, `a.b` int")
+    kept = drop(docs, str(tmp_path / "rows"))
+    assert kept.columns == docs.columns and sorted(tuple(r)[1:] for r in kept.collect()) == [(t, 1, 2, 3) for t in (one, two, three)]

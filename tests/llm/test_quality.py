@@ -101,6 +101,41 @@ def test_shared_lines_are_counted_exactly(spark, tmp_path):
     assert all(r.kept == (r.doc_id % 2 == 0) for r in found)
 
 
+def test_pages_of_shared_parts_are_counted_one_by_one(spark, tmp_path):
+    rng = random.Random(12)
+    paragraphs, template = [prose(rng, 25) for _ in range(12)], prose(rng, 90)
+    rows = [(i, "\n".join(rng.sample(paragraphs, 6)), "parts") for i in range(300)]
+    item = "Item {} is in stock today and ships within two working days"
+    rows += [(i, f"{template}\n{item.format(i)}", "shop") for i in range(300, 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    assert not any(r.kept for r in quality_rules.assess(docs, str(tmp_path / "pages")).collect())
+
+
+def slow_verdicts(rows, limit):
+    """Whether each (text, host) without near copies keeps enough words; words are lower case."""
+    lines = lambda text: [" ".join(WORD.findall(line)) for line in text.split("\n") if WORD.search(line)]
+    holders = collections.defaultdict(set)
+    for text, host in rows:
+        for line in lines(text):
+            holders[host, line].add(tuple(lines(text)))
+    for text, host in rows:
+        words = [(len(line.split()), len(holders[host, line]) > limit) for line in lines(text)]
+        yield 100 * sum(n for n, shared in words if shared) <= 70 * sum(n for n, _ in words)
+
+
+def test_line_rule_matches_brute_force_on_random_pages(spark, tmp_path):
+    rng = random.Random(13)
+    common, rows = [prose(rng, rng.randrange(5, 60)) for _ in range(30)], []
+    for i in range(500):
+        lines = [*rng.sample(common, rng.randrange(1, 10)), prose(rng, rng.randrange(50, 70))]
+        rng.shuffle(lines)
+        rows += [(len(rows) + k, "\n".join(lines), f"host{i % 6}") for k in range(rng.choice([1, 1, 1, 30]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = {r.doc_id: r.kept for r in quality_rules.assess(docs, str(tmp_path / "random"), max_line_documents=12).collect()}
+    expected = dict(enumerate(slow_verdicts([r[1:] for r in rows], 12)))
+    assert found == expected and 0 < sum(expected.values()) < len(rows)
+
+
 def test_classifier_is_accurate_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
