@@ -42,6 +42,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of intermediate tables. Only for folders that the calling run made."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One input table, stored as Parquet under ``tables`` by its name."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
