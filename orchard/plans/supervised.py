@@ -22,11 +22,11 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions.vectors import sparse_to_dense
 from orchard.operators import gradient as GD
 from orchard.operators import prepare as P
 from orchard.operators import trees as TR
 from orchard.operators.ordering import with_global_position
+from orchard.operators.sparse import with_sparse_vectors
 from orchard.plans.preparation import dense_rows, valid
 from orchard.sources import lines as L
 from orchard.sources.storage import materialize, run_folder
@@ -64,12 +64,10 @@ def fit_tree(rows: DataFrame, fitter):
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
-    """Add ``vec``: a dense ml vector of the row's features (dense or sparse arrays)."""
+    """Add ``vec``: an ml vector of the row's features; sparse rows give sparse vectors."""
     if "indices" in rows.columns:
-        arr = sparse_to_dense(SVM_WIDTH, F.col("indices"), F.col("values"))
-    else:
-        arr = F.col("features")
-    return rows.withColumn("vec", array_to_vector(arr))
+        return with_sparse_vectors(rows, SVM_WIDTH, "vec")
+    return rows.withColumn("vec", array_to_vector(F.col("features")))
 
 
 # ---- least squares by gradient descent -------------------------------------------
@@ -283,9 +281,14 @@ def classifier_comparison_job(spark: SparkSession, tables: str) -> DataFrame:
     svm, tree, logistic = GD.svm(train, SVM_WIDTH), fit_tree(train, TR.fit_classifier), fit_logistic(train)
     margin = lambda weights: GD.LinearModel("margin", weights, 0).margin_sparse(F.col("indices"), F.col("values"))
     outputs = {
-        "logistic": score_logistic(logistic, test).withColumn("score", margin(logistic.coefficients.toArray().tolist())),
+        "logistic": test.withColumn("score", margin(logistic.coefficients.toArray().tolist())).withColumn(
+            "prediction", (F.col("score") > 0).cast("double")
+        ),
         "svm": test.withColumn("score", margin(svm.weights)).withColumn("prediction", (F.col("score") > 0).cast("double")),
-        "tree": tree.transform(tree_input(test)).withColumn("score", vector_to_array("probability")[1]),
+        "tree": tree.transform(tree_input(test)).withColumn(
+            # A tree that saw label 0 only has no probability of label 1.
+            "score", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+        ),
     }
     scored = None
     for model, rows in outputs.items():
