@@ -8,8 +8,9 @@ Fitting is one grouped aggregate: per label, the row count and the per-feature s
     theta(c, j) = (s_cj + l) / (s_c + D l)
 
 The model is ``C x D`` numbers. Prediction picks the label maximising
-``ln prior(c) + sum_j x_j ln theta(c, j)``, ties to the smaller label, as a column
-expression over the model's literal arrays, so scoring needs no join and no Python.
+``ln prior(c) + sum_j x_j ln theta(c, j)``, ties to the smaller label. A small model is
+written into a column expression, so scoring needs no join and no Python. A larger one is a
+table, joined with the features that are present in each row.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from orchard.functions.vectors import lit_array
 
-# Largest model (labels x features) that is inlined into scoring expressions.
-MAX_INLINE_VALUES = 1_000_000
+# Largest model (labels x features) that is written into scoring expressions.
+MAX_INLINE_VALUES = 10_000
 
 
 @dataclass
@@ -44,8 +45,6 @@ class BayesModel:
 
     def predict(self, features: Column) -> Column:
         """The predicted label value for an array<double> of counts."""
-        if len(self.labels) * len(self.thetas[0]) > MAX_INLINE_VALUES:
-            raise ValueError("model too large to inline into a scoring expression")
         scored = []
         for c, p, th in zip(self.labels, self.priors, self.thetas):
             logs = lit_array([math.log(t) for t in th])
@@ -59,6 +58,22 @@ class BayesModel:
         )
         return best["label"]
 
+    def score(self, rows: DataFrame, keys: list[str], max_inline_values: int = MAX_INLINE_VALUES) -> DataFrame:
+        """``rows`` with their ``prediction``; ``keys`` identify a row. Both ways predict alike."""
+        if len(self.labels) * len(self.thetas[0]) <= max_inline_values:
+            return rows.withColumn("prediction", self.predict(F.col("features")))
+        spark = rows.sparkSession
+        table = self.table(spark).select("feature", "label", F.log("theta").alias("log_theta"))
+        present = rows.select(*keys, F.posexplode("features").alias("feature", "value")).where("value != 0")
+        sums = present.join(table, "feature").groupBy(*keys, "label").agg(F.sum(F.col("value") * F.col("log_theta")).alias("s"))
+        priors = spark.createDataFrame([(float(c), math.log(p)) for c, p in zip(self.labels, self.priors)], "label double, log_prior double")
+        # The smallest of (-score, label) has the highest score, ties to the smaller label.
+        order = F.struct((-(F.col("s") + F.col("log_prior"))).alias("s"), "label")
+        best = sums.join(F.broadcast(priors), "label").groupBy(*keys).agg(F.min(order)["label"].alias("prediction"))
+        # Rows without any feature go by the priors alone.
+        likeliest = min(zip(self.priors, self.labels), key=lambda c: (-c[0], c[1]))[1]
+        return rows.join(best, keys, "left").withColumn("prediction", F.coalesce("prediction", F.lit(float(likeliest))))
+
     def save(self, spark: SparkSession, path: str) -> None:
         self.table(spark).withColumn("n_rows", F.lit(self.n_rows)).coalesce(1).write.mode(
             "overwrite"

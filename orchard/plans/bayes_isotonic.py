@@ -48,7 +48,7 @@ def _accuracy(scored: DataFrame) -> DataFrame:
 def bayes_training_metrics(spark: SparkSession, tables: str) -> DataFrame:
     rows = count_rows(spark, tables)
     model = NB.fit(rows, COUNT_WIDTH)
-    acc = _accuracy(rows.withColumn("prediction", model.predict(F.col("features"))))
+    acc = _accuracy(model.score(rows, ["file", "line_no"]))
     return acc.select(
         "n_rows",
         "accuracy",
@@ -67,7 +67,7 @@ def naive_bayes_job(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{scan.folder}/model"
     model.save(spark, path)
     loaded = NB.BayesModel.load(spark, path)
-    acc = _accuracy(test.withColumn("prediction", loaded.predict(F.col("features"))))
+    acc = _accuracy(loaded.score(test, ["file", "line_no"]))
     return acc.select(
         F.lit(model.n_rows).cast("bigint").alias("n_train"),
         F.col("n_rows").alias("n_test"),

@@ -10,12 +10,14 @@ writes the per-epoch losses beside it and reports the reloaded network's weights
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.functions.vectors import lit_array
 from orchard.operators import neural as NN
 from orchard.operators import nn_training as T
+from orchard.operators.network_estimator import NeuralNetwork
 from orchard.operators.prepare import keyed_split, minmax_scale, split_side
 from orchard.plans.preparation import scaled_dense_rows
 from orchard.sources import lines as L
@@ -27,6 +29,8 @@ VALIDATION = (0.9, 0.1)
 COUNTS = 12
 CLASS_TRAIN_FRACTION = 0.6
 CLASS_SPLIT_SEED = 132
+SCORING_SPLIT = (0.7, 0.3)
+SCORING_SPLIT_SEED = 21
 
 
 def base_config(**overrides) -> T.TrainConfig:
@@ -79,6 +83,20 @@ def nn_train_tanh(spark: SparkSession, tables: str) -> DataFrame:
     return start.withColumnRenamed("weight", "start_weight").join(fitted, ["layer", "unit", "input"])
 
 
+def dense_network_scoring_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict the labels of held-out dense rows in their own units.
+
+    Column scaling and network are fitted on the training rows as one pipeline, which is saved
+    and loaded again before it predicts.
+    """
+    scan = L.scan(spark, L.parse_dense_lines(L.read_lines(spark, tables, "dense_lines")), "dense_network_scoring_job")
+    train_rows, test_rows = keyed_split(scan.rows, SCORING_SPLIT, SCORING_SPLIT_SEED)
+    network = NeuralNetwork(layers=LAYERS, activation="tanh_opt", output="sigm", seed=TRAIN_SEED, scaled=True)
+    path = f"{scan.folder}/model"
+    Pipeline(stages=[network]).fit(train_rows).write().overwrite().save(path)
+    return PipelineModel.load(path).transform(test_rows).select("file", "line_no", "label", "prediction")
+
+
 def nn_epoch_losses(spark: SparkSession, tables: str) -> DataFrame:
     rows = scaled_dense_rows(spark, tables)
     train_rows, val_rows = keyed_split(rows, VALIDATION, TRAIN_SEED)

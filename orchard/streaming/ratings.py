@@ -11,8 +11,8 @@ restart from the same checkpoint gives the same final tables:
 - de-duplication by ``rating_id`` is streaming state in the checkpoint (RocksDB), so a
   redelivered event is dropped however late it arrives.
 
-Counts are kept as per-batch partial aggregates and summed when read (merge on read);
-each batch costs work proportional to the batch, not to the whole history.
+Item-day counts are kept as per-batch partial aggregates and summed when read (merge on read),
+so each batch costs work proportional to the batch. Word totals are kept as streaming state.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from orchard.operators.ratings import is_valid_event
 from orchard.operators.text import word_counts
 from orchard.sources.keyed_table import LatestRatingsTable, is_committed, list_children
+from orchard.sources.storage import delete_folder
 
 RATING_SCHEMA = (
     "rating_id bigint, user_id bigint, item_id bigint, rating double, rated_at timestamp, "
@@ -155,15 +156,27 @@ def upsert_current(spark: SparkSession, source: str, folder: str, files_per_batc
 
 def count_words(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None,
                 pattern: str | None = None) -> None:
-    """Running word counts of text lines arriving as Parquet files."""
-    lines = _reader(spark, LINE_SCHEMA, files_per_batch, pattern).parquet(source)
+    """Running word counts of text lines arriving as Parquet files.
+
+    The totals are streaming state. After every batch they are written as a whole to a table
+    of their own; tables that this run has replaced are deleted, but for the last one, which
+    may still be read.
+    """
+    use_rocksdb_state(spark)
+    totals = word_counts(_reader(spark, LINE_SCHEMA, files_per_batch, pattern).parquet(source))
+    written = []
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        word_counts(batch).write.mode("overwrite").parquet(f"{folder}/partials/batch={batch_id:012d}")
+        written.append(f"{folder}/totals/batch={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(written[-1])
+        if len(written) > 2:
+            delete_folder(spark, written.pop(0))
 
-    _run(lines.writeStream.foreachBatch(per_batch), f"{folder}/checkpoint")
+    _run(totals.writeStream.outputMode("complete").foreachBatch(per_batch), f"{folder}/checkpoint")
 
 
 def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    partials = _read_batches(spark, f"{folder}/partials", "word string, count bigint")
-    return partials.groupBy("word").agg(F.sum("count").alias("count"))
+    """The totals after the last batch."""
+    tables = _batches(spark, f"{folder}/totals")[-1:]
+    schema = "word string, count bigint"
+    return spark.read.schema(schema).parquet(*tables) if tables else spark.createDataFrame([], schema)
