@@ -200,9 +200,18 @@ def joining_pairs(
     return found
 
 
-def dealt(sets: DataFrame, open_bands: DataFrame, columns: list[str]) -> DataFrame:
-    """The members of ``open_bands`` with their ``columns``, in groups to compare: ``band``,
-    ``group`` and ``side``, sorted by group and size.
+def whole_sets(rows: DataFrame, distinct: DataFrame, used: DataFrame) -> DataFrame:
+    """(set_hash, hashes) for the ``used`` values of ``set_hash``.
+
+    ``distinct`` names one ``row`` of ``rows`` for each set. Hashes are the bulk of the data, so
+    rows are picked before any are shuffled.
+    """
+    chosen = distinct.join(broadcast_if_small(used.distinct()), "set_hash", "left_semi").select("row")
+    return rows.join(broadcast_if_small(chosen), "row", "left_semi").select("set_hash", "hashes")
+
+
+def dealt(sets: DataFrame, open_bands: DataFrame) -> DataFrame:
+    """The members of ``open_bands`` in groups to compare, with ``group`` and ``side``.
 
     A band with many members is cut into chunks. Each chunk is a group, as is each pair of
     chunks, whose members have different sides.
@@ -214,8 +223,12 @@ def dealt(sets: DataFrame, open_bands: DataFrame, columns: list[str]) -> DataFra
         F.xxhash64("band", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("group"),
         (F.col("chunk") > F.col("other")).cast("long").alias("side"), "band", "set_hash",
     )
-    described = groups.join(sets.select("set_hash", "component", "n_shingles", "signature", *columns), "set_hash")
-    rows = described.select("group", "side", "component", "n_shingles", "set_hash", "band", "signature", *columns)
+    return groups.join(sets.select("set_hash", "component", "n_shingles", "signature", "bands"), "set_hash")
+
+
+def by_group(members: DataFrame, *columns: str) -> DataFrame:
+    """Members with each group in one partition, sorted by size."""
+    rows = members.select("group", "side", "component", "n_shingles", "set_hash", "signature", *columns)
     return rows.repartition("group").sortWithinPartitions("group", "n_shingles", "set_hash")
 
 
@@ -251,7 +264,7 @@ def open_bands(sets: DataFrame, folder: str, condition: str) -> DataFrame:
 
 def best_candidates(sets: DataFrame, folder: str, min_percent: int) -> DataFrame:
     """(a, b, place): every set's likeliest partners, and one more if there are others."""
-    rows = dealt(sets, open_bands(sets, f"{folder}/bands", "true"), [])
+    rows = by_group(dealt(sets, open_bands(sets, f"{folder}/bands", "true")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -264,10 +277,9 @@ def best_candidates(sets: DataFrame, folder: str, min_percent: int) -> DataFrame
     return pairs.select("a", "b", F.row_number().over(order).alias("place")).where(F.col("place") <= BEST + 1)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def verified(pairs: DataFrame, rows: DataFrame, distinct: DataFrame, min_percent: int) -> DataFrame:
     """(a, b): the pairs whose whole sets are similar enough."""
-    used = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("set_hash")).distinct())
-    needed = sets.select("set_hash", "hashes").join(used, "set_hash", "left_semi")
+    needed = whole_sets(rows, distinct, pairs.select(F.explode(F.array("a", "b")).alias("set_hash")))
     of = lambda side: needed.select(F.col("set_hash").alias(side), F.col("hashes").alias(f"{side}_hashes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,13 +292,15 @@ def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def remaining_links(sets: DataFrame, folder: str, min_percent: int) -> DataFrame:
+def remaining_links(sets: DataFrame, rows: DataFrame, distinct: DataFrame, folder: str, min_percent: int) -> DataFrame:
     """(a, b): components joined by verified candidates that were not among the best.
 
     Only sets with ``more`` candidates have such pairs. A pair is verified in the first of the
     bands that it shares.
     """
-    rows = dealt(sets, open_bands(sets, f"{folder}/bands", "more"), ["bands", "hashes"])
+    members = materialize(sets.sparkSession, dealt(sets, open_bands(sets, f"{folder}/bands", "more")), f"{folder}/members")
+    whole = whole_sets(rows, distinct, members.select("set_hash"))
+    ordered = by_group(members.join(whole, "set_hash"), "band", "bands", "hashes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -298,7 +312,7 @@ def remaining_links(sets: DataFrame, folder: str, min_percent: int) -> DataFrame
             links = np.array(found, np.int64).reshape(-1, 2)
             yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
-    return rows.mapInArrow(run, "a long, b long")
+    return ordered.mapInArrow(run, "a long, b long")
 
 
 def joined_components(sets: DataFrame, links: DataFrame, folder: str) -> DataFrame:
@@ -309,17 +323,20 @@ def joined_components(sets: DataFrame, links: DataFrame, folder: str) -> DataFra
     return joined.withColumn("component", F.coalesce("joined", "component")).drop("joined")
 
 
-def similar_sets(sets: DataFrame, folder: str, min_percent: int = MIN_PERCENT) -> DataFrame:
+def similar_sets(rows: DataFrame, distinct: DataFrame, folder: str, min_percent: int = MIN_PERCENT) -> DataFrame:
     """(set_hash, component) of every set; ``component`` is one of the sets it is linked to."""
-    spark = sets.sparkSession
+    spark = rows.sparkSession
+    described = rows.select("row", "set_hash", "n_shingles", "bands", "signature")
+    sets = materialize(
+        spark, described.join(broadcast_if_small(distinct.select("row")), "row", "left_semi").drop("row"), f"{folder}/sets"
+    )
     sets = sets.withColumn("component", F.col("set_hash")).withColumn("more", F.lit(False))
     best = materialize(spark, best_candidates(sets, f"{folder}/best", min_percent), f"{folder}/best/pairs")
-    sets = joined_components(
-        sets, verified(best.where(F.col("place") <= BEST), sets, min_percent), f"{folder}/best/components"
-    )
+    links = verified(best.where(F.col("place") <= BEST), rows, distinct, min_percent)
+    sets = joined_components(sets, links, f"{folder}/best/components")
     more = best.where(F.col("place") > BEST).select(F.col("a").alias("set_hash"), F.lit(True).alias("truncated"))
     sets = sets.join(broadcast_if_small(more), "set_hash", "left").withColumn("more", F.col("truncated").isNotNull())
-    rest = remaining_links(sets, f"{folder}/rest", min_percent)
+    rest = remaining_links(sets, rows, distinct, f"{folder}/rest", min_percent)
     return joined_components(sets.select("set_hash", "component"), rest, f"{folder}/rest/components")
 
 
@@ -337,8 +354,7 @@ def near_duplicates(
     distinct = materialize(
         spark, filled.groupBy("set_hash").agg(F.min("id").alias("low"), F.min("row").alias("row")), f"{folder}/distinct"
     )
-    sets = filled.join(broadcast_if_small(distinct.select("row")), "row", "left_semi").drop("row", "id")
-    found = similar_sets(sets, f"{folder}/similar", min_percent).join(distinct, "set_hash")
+    found = similar_sets(filled, distinct, f"{folder}/similar", min_percent).join(distinct, "set_hash")
     ids = found.groupBy("component").agg(F.min("low").alias("component_id"))
     of_set = found.join(ids, "component").select("set_hash", "component_id")
     grouped = filled.select("set_hash", "id", "n_shingles").join(of_set, "set_hash")
