@@ -94,10 +94,12 @@ class Vocabulary:
         return found, len(words)
 
 
-def frequent(docs: DataFrame, text_column: str, features_of, size: int) -> list[str]:
-    """The ``size`` most frequent features of all documents; ties go to the smaller one."""
-    counts = word_counts(docs, text_column, features_of).where(F.octet_length("word") <= HEAD_BYTES)
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+def frequent(docs: DataFrame, text_column: str, features_of, size: int, folder: str) -> list[str]:
+    """Features that make up at least one in ``size`` of all; so there are at most ``size``."""
+    counts = materialize(docs.sparkSession, word_counts(docs, text_column, features_of), folder)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    often = (F.octet_length("word") <= HEAD_BYTES) & (size * F.col("n") >= total)
+    return [row.word for row in counts.where(often).select("word").collect()]
 
 
 def bucket_totals(texts: DataFrame, head: tuple, text_column: str = "text") -> np.ndarray:
@@ -160,8 +162,8 @@ def resample(
     Intermediate tables go below ``folder``, which must be new.
     """
     spark = docs.sparkSession
-    pairs = frequent(docs, text_column, pairs_of, head_size) if max_words == 2 else []
-    head = (frequent(docs, text_column, words_of, head_size), pairs, max_words, buckets)
+    pairs = frequent(docs, text_column, pairs_of, head_size, f"{folder}/pairs") if max_words == 2 else []
+    head = (frequent(docs, text_column, words_of, head_size, f"{folder}/words"), pairs, max_words, buckets)
     gains = bucket_gains(bucket_totals(docs, head, text_column), bucket_totals(target, head, text_column))
     weighed = materialize(spark, weights(docs, head, gains, id_column, text_column), f"{folder}/weights")
 
