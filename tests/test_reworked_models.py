@@ -11,7 +11,7 @@ from orchard.operators import bayes
 from orchard.operators.factor_scoring import best_unseen
 from orchard.operators.network_estimator import NeuralNetwork
 from orchard.operators.sparse import with_sparse_vectors
-from orchard.plans import factorization, neural
+from orchard.plans import factorization, neural, supervised
 
 
 def test_network_trains_saves_and_reloads_in_a_pipeline(spark, tmp_path):
@@ -97,3 +97,11 @@ def test_sparse_vectors_keep_indices_and_values(spark):
     found = {r.id: r.features for r in with_sparse_vectors(rows, 6).collect()}
     assert found[1].indices.tolist() == [0, 4] and found[1].toArray().tolist() == [2, 0, 0, 0, 3, 0]
     assert found[2].size == 6 and found[2].numNonzeros() == 0
+
+
+def test_classifiers_are_compared_when_training_rows_have_one_label(spark, tmp_path):
+    lines = [("f", i, f"0 {1 + i % 5}:10 9:{1 + i}") for i in range(40)]
+    spark.createDataFrame(lines, "file string, line_no long, value string").write.parquet(str(tmp_path / "svm_lines.parquet"))
+    found = {r.model: r for r in supervised.classifier_comparison_job(spark, str(tmp_path)).collect()}
+    assert set(found) == {"logistic", "svm", "tree"} and all(r.roc_area is None for r in found.values())
+    assert found["tree"].accuracy == 1.0
