@@ -46,9 +46,11 @@ def line_hash(words: Column) -> Column:
     return F.xxhash64(F.lower(F.array_join(words, " ")))
 
 
-def line_windows(words: Column) -> Column:
-    """Hashes of a line's three-word windows; the first two windows are shorter."""
-    hashes = F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+def line_windows(hashes: Column) -> Column:
+    """Hashes of a line's three-word windows, from those of its words; the first two are shorter.
+
+    ``hashes`` must be a column or a field, as an expression would be worked out for every word.
+    """
     return F.transform(hashes, lambda word, i: F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1), word))
 
 
@@ -107,14 +109,19 @@ def near_copies(holders: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """
     lines = texts.withColumn("text_hash", F.xxhash64("text")).join(
         broadcast_if_small(holders), ["host", "text_hash"]
-    ).select("host", "copy", "shared", lines_of(F.col("text")).alias("lines"))
-    within = lambda line: F.array_contains("shared", line_hash(line["words"]))
-    windows = lambda chosen: F.array_distinct(F.flatten(F.transform(chosen, lambda line: line_windows(line["words"]))))
+    ).select("host", "copy", "shared", lines_of(F.col("text")).alias("lines")).withColumn(
+        "lines",
+        F.transform("lines", lambda line: F.struct(
+            F.array_contains("shared", line_hash(line["words"])).alias("within"),
+            F.transform(line["words"], lambda word: F.xxhash64(F.lower(word))).alias("hashes"),
+        )),
+    )
+    windows = lambda chosen: F.array_distinct(F.flatten(F.transform(chosen, lambda line: line_windows(line["hashes"]))))
     parts = materialize(
         texts.sparkSession,
         lines.select(
-            "host", "copy", windows(F.filter("lines", within)).alias("inside"),
-            windows(F.filter("lines", lambda line: ~within(line))).alias("outside"),
+            "host", "copy", windows(F.filter("lines", lambda line: line["within"])).alias("inside"),
+            windows(F.filter("lines", lambda line: ~line["within"])).alias("outside"),
         ),
         f"{folder}/parts",
     )
