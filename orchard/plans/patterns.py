@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orchard.operators.sequences import frequent_sequences
+from orchard.plans.recommendations import current
 from orchard.plans.scans import SCAN_BASKET_LINES_SQL
 from orchard.sources import lines as L
 from orchard.sources.storage import materialize, read_table
@@ -54,6 +56,11 @@ def basket_association_rules(spark: SparkSession, tables: str) -> DataFrame:
     return association_rules(basket_transactions(spark, tables, "basket_association_rules"), 0.01)
 
 
+def rating_sequence_patterns(spark: SparkSession, tables: str) -> DataFrame:
+    """Items that at least one user in 20 rated one after another, to see what tends to come next."""
+    return frequent_sequences(current(spark, tables), ["rated_at", "rating_id"], 20)
+
+
 def suggest_items(baskets: DataFrame, rules: DataFrame, n: int) -> DataFrame:
     """(file, line_no, item, confidence, rank): up to ``n`` items that rules add to each basket.
 

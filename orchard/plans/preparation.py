@@ -15,6 +15,7 @@ from orchard.functions.keyed import keyed_uniform_sql
 from orchard.functions.vectors import nearest_centre
 from orchard.operators import neural as NN
 from orchard.operators import prepare as P
+from orchard.operators.correlation import correlations
 from orchard.plans.scans import SCAN_DENSE_LINES_SQL, SCAN_POINT_LINES_SQL
 from orchard.sources import lines as L
 
@@ -68,6 +69,13 @@ def minmax_scale_columns(spark: SparkSession, tables: str) -> DataFrame:
     return scaled_dense_rows(spark, tables).select("file", "line_no", "label", "features")
 
 
+def column_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """How the label (column 0) and the features (columns 1 to 8) go together, by value and by rank."""
+    columns = F.concat(F.array("label"), "features").alias("columns")
+    rows = dense_rows(spark, tables).select("file", "line_no", columns)
+    return correlations(rows, ["file", "line_no"], "columns", 9)
+
+
 def masking_noise(spark: SparkSession, tables: str) -> DataFrame:
     return P.mask_features(dense_rows(spark, tables), MASK_FRACTION, MASK_SEED).select(
         "file", "line_no", "label", "features"
@@ -269,3 +277,13 @@ FROM grads
 
 
 NN_BATCH_GRADIENT_GIVEN_WEIGHTS_SQL = _gradient_sql()
+
+COLUMN_CORRELATIONS_SQL = f"""
+WITH cells AS (SELECT file, line_no, unnest(range(9)) AS c, unnest(list_prepend(label, features)) AS v
+               FROM ({SCAN_DENSE_LINES_SQL})),
+ranked AS (SELECT *, rank() OVER (PARTITION BY c ORDER BY v) + (count(*) OVER (PARTITION BY c, v) - 1) / 2 AS r FROM cells)
+SELECT CAST(a.c AS INTEGER) AS column1, CAST(b.c AS INTEGER) AS column2, count(*) AS n_rows,
+       corr(a.v, b.v) AS pearson, corr(a.r, b.r) AS spearman
+FROM ranked a JOIN ranked b ON a.file = b.file AND a.line_no = b.line_no AND a.c < b.c
+GROUP BY 1, 2
+"""

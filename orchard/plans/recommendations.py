@@ -90,6 +90,15 @@ def cf_cosine_top30_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return REC.recommend(prefs, SIM.cosine(prefs), 30)
 
 
+def recommendation_reasons_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Why each of a user's 30 recommendations was made: the rated item that counted most."""
+    prefs = R.as_prefs(current(spark, tables))
+    folder = run_folder(spark, "recommendation_reasons_job")
+    sims = materialize(spark, SIM.cosine(prefs), f"{folder}/similarities")
+    recommended = materialize(spark, REC.recommend(prefs, sims, 30), f"{folder}/recommendations")
+    return REC.main_reasons(recommended, prefs, sims)
+
+
 def similar_items_top10(spark: SparkSession, tables: str) -> DataFrame:
     sims = SIM.cosine(R.as_prefs(current(spark, tables)))
     ranked = REC.top_n(sims, 10, group="item_id1", item="item_id2", value="similarity", decimals=9)
@@ -266,6 +275,15 @@ SELECT user_id, item_id, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE
 
 CF_COSINE_TOP30_RATINGS_SQL = _top_n_sql(_sims_sql(_RATING_PREFS, "cosine"), 30)
 
+RECOMMENDATION_REASONS_SQL = f"""
+WITH {_sims_sql(_RATING_PREFS, 'cosine')}, recs AS ({CF_COSINE_TOP30_RATINGS_SQL}),
+terms AS (SELECT r.*, p.item_id AS reason_item_id, p.pref * s.similarity AS term
+          FROM recs r JOIN prefs p USING (user_id) JOIN sims s ON s.item_id1 = p.item_id AND s.item_id2 = r.item_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY round(term, 6) DESC, reason_item_id) AS place
+           FROM terms)
+SELECT user_id, item_id, score, rank, reason_item_id, term / score AS share FROM ranked WHERE place = 1
+"""
+
 RECOMMEND_FOR_USERS_SQL = _top_n_sql(
     _sims_sql(_RATING_PREFS, "cooccurrence"),
     30,

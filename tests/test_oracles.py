@@ -26,6 +26,7 @@ CHECKED = [
     (recommendations, "item_similarity_cosine", "ITEM_SIMILARITY_COSINE_SQL"),
     (recommendations, "item_similarity_euclidean", "ITEM_SIMILARITY_EUCLIDEAN_SQL"),
     (recommendations, "cf_cosine_top30_ratings", "CF_COSINE_TOP30_RATINGS_SQL"),
+    (recommendations, "recommendation_reasons_job", "RECOMMENDATION_REASONS_SQL"),
     (recommendations, "similar_items_top10", "SIMILAR_ITEMS_TOP10_SQL"),
     (recommendations, "recommend_for_users", "RECOMMEND_FOR_USERS_SQL"),
     (recommendations, "recommender_comparison_job", "RECOMMENDER_COMPARISON_SQL"),
@@ -35,6 +36,7 @@ CHECKED = [
     (preparation, "keyed_train_test_split", "KEYED_TRAIN_TEST_SPLIT_SQL"),
     (preparation, "minibatch_assignment", "MINIBATCH_ASSIGNMENT_SQL"),
     (preparation, "minmax_scale_columns", "MINMAX_SCALE_COLUMNS_SQL"),
+    (preparation, "column_correlations", "COLUMN_CORRELATIONS_SQL"),
     (preparation, "masking_noise", "MASKING_NOISE_SQL"),
     (preparation, "vector_mean", "VECTOR_MEAN_SQL"),
     (preparation, "regression_error_metrics", "REGRESSION_ERROR_METRICS_SQL"),
