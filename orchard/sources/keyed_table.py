@@ -4,12 +4,14 @@ Layout under one folder:
 
 - ``deltas/batch=<id>``: the winning events of one upsert, one row per key, written with
   overwrite so that replaying a batch id replaces it rather than adding to it;
-- ``snapshots/v=<n>``: a compacted table of winners plus the list of batch ids it covers.
+- ``snapshots/v=<n>``: a compacted table of winners plus the list of the stored batches it covers.
 
 A read merges the newest snapshot with the deltas it does not cover, using the same
 latest-event rule. The rule is idempotent and order-free, so a delta read twice, a batch
 replayed after a failure or a compaction interrupted half-way never changes the result.
 Each upsert costs a write of the batch's winners only, not a rewrite of the table.
+A compaction deletes what the one before it replaced, as far as the same table object wrote it;
+readers of the table's last two states are therefore never disturbed.
 Cleared ratings are kept as tombstones (null rating) so that an older late event cannot
 bring a cleared pair back.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.ratings import CURRENT_COLUMNS, latest_events
+from orchard.sources.storage import delete_folder
 
 WINNER_SCHEMA = "user_id bigint, item_id bigint, rating double, rated_at timestamp, rating_id bigint"
 
@@ -49,6 +52,9 @@ class LatestRatingsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Folders that this object wrote: those in use, and those that a snapshot has replaced.
+        self._written: set[str] = set()
+        self._replaced: set[str] = set()
 
     def _batches(self) -> list[str]:
         names = [n for n in list_children(self.spark, f"{self.path}/deltas") if n.startswith("batch=")]
@@ -72,7 +78,10 @@ class LatestRatingsTable:
     def upsert(self, events: DataFrame, batch_id: str | int) -> None:
         """Merge a batch of rating events; replaying the same ``batch_id`` is harmless."""
         winners = latest_events(events).select(*CURRENT_COLUMNS)
-        winners.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
+        folder = f"{self.path}/deltas/batch={batch_id}"
+        winners.write.mode("overwrite").parquet(folder)
+        self._written.add(folder)
+        self._replaced.discard(folder)
 
     def winners(self) -> DataFrame:
         """Winning event per key, tombstones included."""
@@ -109,3 +118,6 @@ class LatestRatingsTable:
         self.spark.createDataFrame([(b,) for b in batches], "batch string").coalesce(1).write.mode(
             "overwrite"
         ).parquet(f"{target}/covers")
+        for folder in self._replaced:
+            delete_folder(self.spark, folder)
+        self._replaced, self._written = self._written, {target}

@@ -12,7 +12,8 @@ restart from the same checkpoint gives the same final tables:
   redelivered event is dropped however late it arrives.
 
 Item-day counts are kept as per-batch partial aggregates and summed when read (merge on read),
-so each batch costs work proportional to the batch. Word totals are kept as streaming state.
+so each batch costs work proportional to the batch. Batches with two outputs are kept while both
+are written, so their source is read once. Word totals are kept as streaming state.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ def count_item_days(spark: SparkSession, source: str, folder: str, files_per_bat
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         late = F.col("ingested_at") > F.col("rated_at") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
-        batch = batch.withColumn("_late", late)
+        batch = batch.withColumn("_late", late).persist()
         batch.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(
             f"{folder}/late/batch={batch_id:012d}"
         )
@@ -115,6 +116,7 @@ def count_item_days(spark: SparkSession, source: str, folder: str, files_per_bat
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
         )
         partial.write.mode("overwrite").parquet(f"{folder}/partials/batch={batch_id:012d}")
+        batch.unpersist()
 
     _run(events.writeStream.foreachBatch(per_batch), f"{folder}/checkpoint")
 
@@ -139,10 +141,12 @@ def upsert_current(spark: SparkSession, source: str, folder: str, files_per_batc
     table = LatestRatingsTable(spark, f"{folder}/table")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         batch.where(~is_valid_event()).write.mode("overwrite").parquet(
             f"{folder}/quarantine/batch={batch_id:012d}"
         )
         table.upsert(batch, f"{batch_id:012d}")
+        batch.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             table.compact()
 

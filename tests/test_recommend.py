@@ -146,3 +146,37 @@ def test_repeated_merges_into_one_ratings_table(spark, tmp_path):
     first = sorted(merge_ratings(spark, events_df(spark, EVENTS[:4]), str(tmp_path)).collect())
     assert sorted(merge_ratings(spark, events_df(spark, EVENTS[:4]), str(tmp_path)).collect()) == first != expected
     assert sorted(merge_ratings(spark, events_df(spark, EVENTS[4:]), str(tmp_path)).collect()) == expected
+
+
+def test_best_of_many_candidates_in_small_blocks(spark):
+    # User 0 holds half of the items, and item 0 has half of the users.
+    rows = {(u, i) for u in range(40) for i in range(60) if (u * 7 + i * i) % 11 == 0 or (u == 0 and i % 2) or (i == 0 and u % 2)}
+    prefs = [(u, i, 1.0 + (u + i) % 3) for u, i in rows]
+    sims = {(i, j): ((i * j) % 5 + 1) / 4 for i in range(60) for j in range(60) if i != j and (i + j) % 3}
+    scores = {}
+    for user, item, pref in prefs:
+        for candidate in range(60):
+            if (user, candidate) not in rows and (item, candidate) in sims:
+                scores.setdefault(user, {}).setdefault(candidate, []).append(pref * sims[item, candidate])
+    expected = set()
+    for user, found in scores.items():
+        best = sorted((-sum(terms), candidate) for candidate, terms in found.items())[:4]
+        expected |= {(user, candidate, -score, rank) for rank, (score, candidate) in enumerate(best, 1)}
+
+    held = spark.createDataFrame(prefs, "user_id long, item_id long, pref double")
+    edges = spark.createDataFrame([(i, j, s) for (i, j), s in sims.items()], "item_id1 long, item_id2 long, similarity double")
+    for block_rows in (100, 100_000):
+        assert {tuple(r) for r in REC.recommend(held, edges, 4, block_rows=block_rows).collect()} == expected
+
+
+def test_compactions_delete_what_they_replaced(spark, tmp_path):
+    expected = sorted(R.current_ratings(events_df(spark, EVENTS)).collect())
+    table = LatestRatingsTable(spark, str(tmp_path / "t"))
+    for n, event in enumerate(EVENTS):
+        table.upsert(events_df(spark, [event]), n)
+        before = table.read()
+        table.compact()
+        assert before.count() == table.read().count()  # readers of the former state go on
+    assert sorted(table.read().select(*R.CURRENT_COLUMNS).collect()) == expected
+    assert len(list((tmp_path / "t" / "deltas").iterdir())) == 1
+    assert len(list((tmp_path / "t" / "snapshots").iterdir())) == 2
