@@ -1,14 +1,18 @@
 """One epoch of training rows, stored so that a step reads its own mini-batch only.
 
 Rows are dealt to partitions by their batch number: small batches share a partition, large
-ones are spread over several. Each batch lies there as packed arrays. A step starts tasks for
-the partitions of its batch alone, so an epoch costs one short job per batch, however many
-partitions the table has. Partitions are cached, and a lost one is dealt anew from the rows.
+ones are spread over several. Each batch lies there as packed arrays. Steps follow one another,
+so a task takes all steps of the small batches in its partition and hands its state to the task
+of the next one. A large batch has a job of its own, whose tasks add up their parts of it.
+Partitions are cached, and a lost one is dealt anew from the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +21,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Numbers in a partition: a few megabytes, which a step may have to pass over.
-PARTITION_VALUES = 1 << 18
-# Each task of a step sends a vector as large as the model to the driver.
+# Numbers in a partition: a few megabytes.
+PARTITION_VALUES = 1 << 20
+# Each task of a large batch sends a vector as large as the model to the driver.
 MAX_TASKS = 64
 
+State = TypeVar("State")
+# Features, labels and row keys of some rows of a batch to a vector.
+BlockFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Sum of a block function over a batch, given the length of its vector.
+BatchSum = Callable[[BlockFunction, int], np.ndarray]
+
 
 class BatchStore:
     """``rows`` has ``batch int`` from 0, ``label`` and ``features`` (arrays of numbers) and
@@ -39,27 +49,52 @@ class BatchStore:
             _pack, "batch int, label binary, features binary, row_key binary"
         )
         self.context = rows.sparkSession.sparkContext
+        self.batches = batches
         self.blocks = packed.rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def sum(self, batch: int, of_block: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    def fold(self, step: Callable[[State, BatchSum], State], state: State) -> State:
+        """Pass ``state`` through one ``step`` for each batch, in order; batches without rows may be skipped."""
+        if self.parts > 1:
+            for batch in range(self.batches):
+                state = step(state, partial(self.sum, batch))
+            return state
+        self.blocks.count()  # deals all partitions side by side, as the tasks below follow one another
+        for partition in range(self.blocks.getNumPartitions()):
+
+            def run(blocks: Iterator, state: State = state) -> list[State]:
+                for _, own in groupby(blocks, lambda block: block.batch):
+                    state = step(state, partial(_block_sum, list(own)))
+                return [state]
+
+            [state] = self.context.runJob(self.blocks, run, [partition])
+        return state
+
+    def sum(self, batch: int, of_block: BlockFunction, size: int) -> np.ndarray:
         """Sum of ``of_block(features, label, row_key)``, a vector of ``size``, over a batch."""
 
         def run(blocks: Iterator) -> list[np.ndarray]:
-            total = np.zeros(size)
-            for block in blocks:
-                if block.batch == batch:
-                    keys = np.frombuffer(block.row_key, np.uint64)
-                    label, features = (np.frombuffer(b).reshape(len(keys), -1) for b in (block.label, block.features))
-                    total += of_block(features, label, keys)
-            return [total]
+            return [_block_sum((block for block in blocks if block.batch == batch), of_block, size)]
 
         first = batch // self.shared * self.parts
         return np.sum(self.context.runJob(self.blocks, run, list(range(first, first + self.parts))), axis=0)
 
+    def sum_all(self, of_block: BlockFunction, size: int) -> np.ndarray:
+        """Sum of ``of_block`` over all batches."""
+        return np.sum(self.context.runJob(self.blocks, lambda blocks: [_block_sum(blocks, of_block, size)]), axis=0)
+
     def close(self) -> None:
         self.blocks.unpersist()
 
 
+def _block_sum(blocks: Iterable, of_block: BlockFunction, size: int) -> np.ndarray:
+    total = np.zeros(size)
+    for block in blocks:
+        keys = np.frombuffer(block.row_key, np.uint64)
+        label, features = (np.frombuffer(b).reshape(len(keys), -1) for b in (block.label, block.features))
+        total += of_block(features, label, keys)
+    return total
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per mini-batch with the bytes of its arrays."""
     names = ["batch", "label", "features", "row_key"]

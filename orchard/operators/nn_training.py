@@ -1,10 +1,10 @@
 """Mini-batch training of feed-forward networks (momentum, rate decay, L2, sparsity,
 dropout and input masking).
 
-Training is a sequence of small synchronous steps. Every mini-batch runs one short Spark job
-over its own rows (see :mod:`orchard.operators.batch_store`): tasks do the forward and backward
-pass with NumPy, using the current weights shipped with the task, and the driver adds their
-gradients and applies the update.
+Training is a sequence of small synchronous steps, one for each mini-batch. Tasks do the forward
+and backward pass with NumPy. A task takes the steps of all small batches in its partition and
+returns the weights for the next one; the parts of a large batch are worked on side by side
+(see :mod:`orchard.operators.batch_store`).
 With a sparsity penalty a first pass per batch measures the hidden units' mean
 activations, because the penalty uses the running mean updated from the current batch.
 
@@ -179,6 +179,48 @@ def _gradient_sums(ws, cfg: TrainConfig, epoch: int, running):
     return run
 
 
+def _step(cfg: TrainConfig, epoch: int, rate: float):
+    """Step function: weights, velocities and running mean activations after one more batch."""
+
+    def run(state, batch_sum):
+        ws, vel, running = state
+        if cfg.sparsity_penalty > 0:
+            s = batch_sum(_activation_sums(ws, cfg, epoch), 1 + sum(len(r) for r in running))
+            if s[0] == 0:
+                return state
+            means = np.split(s[1:] / s[0], np.cumsum([len(r) for r in running])[:-1])
+            running = [cfg.running_decay * r + (1 - cfg.running_decay) * mean for r, mean in zip(running, means)]
+        tot = batch_sum(_gradient_sums(ws, cfg, epoch, running), 1 + sum(w.size for w in ws))
+        n = tot[0]
+        if n == 0:
+            return state
+        ws, vel, offset = list(ws), list(vel), 1
+        for l, w in enumerate(ws):
+            g = tot[offset:offset + w.size].reshape(w.shape) / n
+            offset += w.size
+            if cfg.reg > 0:
+                g = g + cfg.reg * np.hstack([np.zeros((w.shape[0], 1)), w[:, 1:]])
+            vel[l] = cfg.momentum * vel[l] + rate * g if cfg.momentum > 0 else rate * g
+            ws[l] = w - vel[l]
+        return ws, vel, running
+
+    return run
+
+
+def _error_sums(net: NN.Network):
+    """Block function: the number of rows and the summed squared error in scoring mode."""
+
+    def run(x, y, keys):
+        for l, w in enumerate(net.weights):
+            last = l == len(net.weights) - 1
+            x = _act(x @ w[:, 1:].T + w[:, 0], net.output if last else net.activation)
+            if not last:
+                x = x * (1.0 - net.dropout)
+        return np.array([len(x), ((y - x) ** 2).sum()])
+
+    return run
+
+
 @dataclass
 class TrainResult:
     network: NN.Network
@@ -193,55 +235,46 @@ def train(rows: DataFrame, cfg: TrainConfig, validation: DataFrame | None = None
     Returns the network in scoring mode and, per epoch, the half mean squared error of the
     epoch's final weights over the training rows and (if given) the validation rows.
     """
-    data = rows.select(
-        *keys, NN.targets(rows, cfg.layers[-1]).alias("label"), "features", F.xxhash64(*keys).alias("row_key")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    store = None
+    def prepared(df: DataFrame) -> DataFrame:
+        label = NN.targets(df, cfg.layers[-1]).alias("label")
+        return df.select(*keys, label, "features", F.xxhash64(*keys).alias("row_key")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def deal(data: DataFrame, n_rows: int, epoch: int) -> BatchStore:
+        batches = n_batches(n_rows, cfg.batch_size)
+        dealt = data.withColumn("batch", batch_of(cfg.seed, epoch, list(keys), batches))
+        return BatchStore(dealt, n_rows, batches, cfg.layers[0] + cfg.layers[-1])
+
+    def loss(store: BatchStore | None, net: NN.Network) -> float | None:
+        n, squared = store.sum_all(_error_sums(net), 2) if store is not None else (0, 0)
+        return float(0.5 * squared / n) if n else None
+
+    data = prepared(rows)
+    held_out = None if validation is None else prepared(validation)
+    store = val_store = None
     try:
         m = data.count()
-        b = n_batches(m, cfg.batch_size)
+        if held_out is not None:
+            val_store = deal(held_out, held_out.count(), 0)
         ws = initial_weights(cfg)
-        vel = [np.zeros_like(w) for w in ws]
-        hidden = [w.shape[0] for w in ws[:-1]]
-        running = [np.zeros(h) for h in hidden]
+        state = ws, [np.zeros_like(w) for w in ws], [np.zeros(w.shape[0]) for w in ws[:-1]]
         rate = cfg.step
         losses = []
         for epoch in range(1, cfg.epochs + 1):
             if store is not None:
                 store.close()
-            dealt = data.withColumn("batch", batch_of(cfg.seed, epoch, list(keys), b))
-            store = BatchStore(dealt, m, b, cfg.layers[0] + cfg.layers[-1])
-            for k in range(b):
-                if cfg.sparsity_penalty > 0:
-                    s = store.sum(k, _activation_sums(ws, cfg, epoch), 1 + sum(hidden))
-                    if s[0] == 0:
-                        continue
-                    offset = 1
-                    for i, h in enumerate(hidden):
-                        running[i] = cfg.running_decay * running[i] + (1 - cfg.running_decay) * s[offset:offset + h] / s[0]
-                        offset += h
-                tot = store.sum(k, _gradient_sums(ws, cfg, epoch, running), 1 + sum(w.size for w in ws))
-                n = tot[0]
-                if n == 0:
-                    continue
-                offset = 1
-                for l, w in enumerate(ws):
-                    g = tot[offset:offset + w.size].reshape(w.shape) / n
-                    offset += w.size
-                    if cfg.reg > 0:
-                        g = g + cfg.reg * np.hstack([np.zeros((w.shape[0], 1)), w[:, 1:]])
-                    vel[l] = cfg.momentum * vel[l] + rate * g if cfg.momentum > 0 else rate * g
-                    ws[l] = w - vel[l]
+            store = deal(data, m, epoch)
+            state = store.fold(_step(cfg, epoch, rate), state)
             rate *= cfg.step_decay
-            net = NN.Network([w.copy() for w in ws], cfg.activation, cfg.output, cfg.dropout)
-            train_loss = NN.loss_table(data, net).first()["loss"]
-            val_loss = NN.loss_table(validation, net).first()["loss"] if validation is not None else None
-            losses.append((epoch, float(train_loss), None if val_loss is None else float(val_loss)))
-        return TrainResult(NN.Network(ws, cfg.activation, cfg.output, cfg.dropout), losses)
+            net = NN.Network(state[0], cfg.activation, cfg.output, cfg.dropout)
+            losses.append((epoch, loss(store, net), loss(val_store, net)))
+        return TrainResult(NN.Network(state[0], cfg.activation, cfg.output, cfg.dropout), losses)
     finally:
-        data.unpersist()
-        if store is not None:
-            store.close()
+        for cached in (data, held_out):
+            if cached is not None:
+                cached.unpersist()
+        for dealt in (store, val_store):
+            if dealt is not None:
+                dealt.close()
 
 
 def save_network(spark: SparkSession, net: NN.Network, path: str) -> None:

@@ -140,3 +140,20 @@ def test_a_batch_lies_in_its_own_partitions(spark, monkeypatch, values):
             assert found.tolist() == [len(own), sum(own), sum(own)]
     finally:
         store.close()
+
+
+@pytest.mark.parametrize("options", [{}, {"dropout": 0.3}, {"input_mask": 0.2}, {"sparsity_penalty": 0.5}, {"activation": "tanh_opt"}])
+def test_small_batches_share_jobs_and_give_the_same_weights(spark, monkeypatch, options):
+    rng = np.random.default_rng(8)
+    rows = [("f", i, float(rng.uniform()), [float(v) for v in rng.uniform(0, 1, 3)]) for i in range(90)]
+    df = spark.createDataFrame(rows, "file string, line_no long, label double, features array<double>")
+    cfg = T.TrainConfig(layers=[3, 4, 1], batch_size=9, epochs=2, seed=9, **options)
+    jobs, run_job = [], type(spark.sparkContext).runJob
+    monkeypatch.setattr(type(spark.sparkContext), "runJob", lambda *args: jobs.append(1) or run_job(*args))
+    result = T.train(df, cfg)
+    shared = result.network
+    assert math.isclose(result.losses[-1][1], NN.loss_table(df, shared).first()["loss"], rel_tol=1e-9)
+    assert len(jobs) == 4  # the steps and the loss of each epoch, not one for each batch
+    monkeypatch.setattr(batch_store, "PARTITION_VALUES", 12)  # batches spread over several tasks
+    for a, b in zip(shared.weights, T.train(df, cfg).network.weights):
+        assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
