@@ -105,3 +105,16 @@ def test_classifiers_are_compared_when_training_rows_have_one_label(spark, tmp_p
     found = {r.model: r for r in supervised.classifier_comparison_job(spark, str(tmp_path)).collect()}
     assert set(found) == {"logistic", "svm", "tree"} and all(r.roc_area is None for r in found.values())
     assert found["tree"].accuracy == 1.0
+
+
+def test_factorisation_takes_ids_beyond_int(spark, tmp_path):
+    events = [(100 * u + i, (u << 40) + 7, (i << 40) + 3, 1.0 + (u * i) % 4) for u in range(12) for i in range(9) if (u + i) % 4]
+    rows = spark.createDataFrame(events, "rating_id long, user_id long, item_id long, rating double").withColumns({
+        "rated_at": F.timestamp_seconds("rating_id"), "ingested_at": F.timestamp_seconds("rating_id"), "source": F.lit("web"),
+    })
+    rows.write.parquet(str(tmp_path / "ratings.parquet"))
+    predicted = factorization.als_predict_pairs(spark, str(tmp_path)).collect()
+    assert {(r.user_id, r.item_id, r.rating) for r in predicted} == {e[1:] for e in events}
+    top = factorization.als_top10_unseen(spark, str(tmp_path)).collect()
+    unseen = {((u << 40) + 7, (i << 40) + 3) for u in range(12) for i in range(9) if (u + i) % 4 == 0}
+    assert {(r.user_id, r.item_id) for r in top} == unseen and len(top) == len(unseen)
