@@ -6,6 +6,7 @@ import pytest
 from orchard.operators import ratings as R
 from orchard.operators import recommend as REC
 from orchard.operators import similarity as SIM
+from orchard.operators.item_pairs import pair_sums
 from orchard.operators.skew import split_self_pairs
 from orchard.sources.keyed_table import LatestRatingsTable
 
@@ -81,6 +82,38 @@ def test_hot_keys_are_split_without_changing_pairs(spark):
     assert split.count() == 40 * 39 // 2 + 14 * 13 // 2
 
 
+@pytest.mark.parametrize("least_products", [0.5, 1e9])
+@pytest.mark.parametrize("gaps", [False, True])
+def test_pair_sums_in_any_blocks_equal_a_plain_loop(spark, gaps, least_products):
+    rows = [(u, i, None if u == i else float(u * i % 7 - 2)) for u in range(12) for i in range(9) if (u + i) % 3]
+    rows += [(None, 1, 5.0), (3, None, 4.0), (50, 77, 1.0)]  # no user, no item, and a user with a single item
+    held = spark.createDataFrame(rows, "user_id long, item_id long, p double")
+    expected = {}
+    for u, i, p in rows:
+        for v, j, q in rows:
+            if u is not None and u == v and None not in (i, j) and i < j:
+                n, total = expected.get((i, j), (0, None))
+                if p is not None and q is not None:
+                    total = (total or 0) + ((p - q) ** 2 if gaps else p * q)
+                expected[i, j] = n + 1, total
+    norms = {i: sum(q * q for _, j, q in rows if j == i and q is not None) for _, i, _ in rows}
+    found = pair_sums(held, "p", gaps, least_products).collect()
+    assert len(found) == len(expected)
+    for row in found:
+        ends = row["item_id1"], row["item_id2"]
+        assert expected[min(ends), max(ends)] == (row["n_users"], row["total"])
+        assert (row["norm1"], row["norm2"]) == (norms[ends[0]], norms[ends[1]])
+
+
+@pytest.mark.parametrize("measure", ["cosine"])
+def test_similarities_shuffle_no_pairs_of_items(spark, measure):
+    """200 users with the same 60 items: 12 thousand preferences, but 354 thousand pairs."""
+    prefs = spark.range(12_000).selectExpr("id div 60 as user_id", "id % 60 as item_id", "1.0D as pref")
+    sims = SIM.similarity(prefs, measure)
+    assert sims.count() == 60 * 59
+    assert "Join" not in sims._jdf.queryExecution().executedPlan().toString()
+
+
 def events_df(spark, rows):
     return spark.createDataFrame(
         [(rid, u, i, r, datetime(2026, 1, d), datetime(2026, 1, d), "web") for rid, u, i, r, d in rows],
