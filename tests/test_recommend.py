@@ -105,7 +105,7 @@ def test_pair_sums_in_any_blocks_equal_a_plain_loop(spark, gaps, least_products)
         assert (row["norm1"], row["norm2"]) == (norms[ends[0]], norms[ends[1]])
 
 
-@pytest.mark.parametrize("measure", ["cooccurrence", "cosine"])
+@pytest.mark.parametrize("measure", SIM.MEASURES)
 def test_similarities_shuffle_no_pairs_of_items(spark, measure):
     """200 users with the same 60 items: 12 thousand preferences, but 354 thousand pairs."""
     prefs = spark.range(12_000).selectExpr("id div 60 as user_id", "id % 60 as item_id", "1.0D as pref")
