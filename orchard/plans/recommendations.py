@@ -15,6 +15,7 @@ from orchard.operators import ratings as R
 from orchard.operators import recommend as REC
 from orchard.operators import similarity as SIM
 from orchard.operators.ordering import with_global_position
+from orchard.operators.skew import hot_keys
 from orchard.plans.scans import SCAN_PREF_LINES_SQL
 from orchard.sources import lines as L
 from orchard.sources.keyed_table import LatestRatingsTable
@@ -349,26 +350,30 @@ FROM unseen
 SKETCH_RSD = 0.01
 # Items whose sketch estimate is at most this are recounted exactly.
 EXACT_BELOW = 200
+# An estimate of over EXACT_BELOW takes more events than this, so other items need no sketch.
+SKETCH_FROM = 150
+# A sketch takes 13 kB.
+SKETCHES_PER_TASK = 5_000
 
 
 def approx_distinct_raters_per_item(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct raters per item: a HyperLogLog++ sketch, exact for small items.
 
-    Every item gets a sketch estimate (fixed memory per item, merged across tasks, and
-    blind to repeated events). Items whose estimate is small are recounted exactly from
-    their distinct (item, user) pairs, which are few by construction.
+    A sketch has a fixed size and is blind to repeated events. Events are dealt to tasks by item
+    first, so that each task holds the sketches of its own items only and none are shuffled.
+    Items with few events or a small estimate are counted exactly from their distinct users.
     """
     events = rating_events(spark, tables).select("item_id", "user_id")
-    approx = events.groupBy("item_id").agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("approx_raters"))
-    small = approx.where(F.col("approx_raters") <= EXACT_BELOW).select("item_id")
-    exact = (
-        events.join(small, "item_id", "left_semi")
-        .groupBy("item_id")
-        .agg(F.countDistinct("user_id").alias("exact"))
-    )
-    return approx.join(exact, "item_id", "left").select(
-        "item_id", F.coalesce("exact", "approx_raters").cast("bigint").alias("approx_raters")
+    often = hot_keys(events, ["item_id"], SKETCH_FROM)
+    tasks = often.count() // SKETCHES_PER_TASK + spark.sparkContext.defaultParallelism
+    raters = events.join(often, "item_id", "left_semi").distinct().repartition(tasks, "item_id")
+    sketched = raters.groupBy("item_id").agg(
+        F.approx_count_distinct("user_id", SKETCH_RSD).alias("approx_raters")
+    ).where(F.col("approx_raters") > EXACT_BELOW)
+    exact = events.join(sketched, "item_id", "left_anti").groupBy("item_id").agg(
+        F.countDistinct("user_id").alias("approx_raters")
     )
+    return sketched.unionByName(exact)
 
 
 def approx_item_rating_median(spark: SparkSession, tables: str) -> DataFrame:
