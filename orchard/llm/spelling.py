@@ -15,6 +15,9 @@ Comparing all words with each other is avoided by their rarest parts:
    the word.
 4. The edit distance of the remaining pairs is computed.
 
+All joins shuffle both sides. The table of words is small on disk, so Spark would take the parts
+made from it for small as well and send them through the driver, which can't hold them.
+
 A word's form is its most frequent near word, if that occurs at least twice as often. Forms
 have forms in turn; the last one is the root. As frequencies double at each step, chains are
 short, and each pass over the table doubles the steps taken.
@@ -102,7 +105,7 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = keyed.select("word", "n", F.explode("pivots").alias("part")).withColumn("part", F.xxhash64("part"))
     others = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode("prefixes").alias("part"))
     near = (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
-    found = pivots.join(others.withColumn("part", F.xxhash64("part")), "part").where(near).drop("part")
+    found = pivots.join(others.withColumn("part", F.xxhash64("part")).hint("merge"), "part").where(near).drop("part")
     turned = found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     return found.unionByName(turned).distinct()
 
@@ -120,7 +123,7 @@ def variant_groups(docs: DataFrame, folder: str, text_column: str = "text") -> D
     frequent = -F.col("best.n") >= FORM_RATIO * F.col("n")
     found = materialize(
         spark,
-        words.join(forms, "word", "left").select(
+        words.join(forms.hint("merge"), "word", "left").select(
             "word", F.when(frequent, F.col("best.word")).alias("form"), "n",
             F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(frequent, -F.col("best.n")).alias("form_n"),
         ),
@@ -130,11 +133,11 @@ def variant_groups(docs: DataFrame, folder: str, text_column: str = "text") -> D
     step = 0
     while True:
         roots = materialize(spark, roots, f"{folder}/roots-{step}")
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        further = roots.select(F.col("word").alias("root"), F.col("root").alias("further")).hint("merge")
         if roots.join(further, "root", "left_semi").isEmpty():
             break
         roots = roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
         step += 1
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

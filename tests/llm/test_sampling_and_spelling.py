@@ -115,6 +115,13 @@ def slow_groups(rows, size=4, percent=80):
     return [(rows[i][0], len(s), smallest[low[i]]) for i, s in enumerate(sets)]
 
 
+def test_words_that_are_few_bytes_are_not_sent_through_the_driver(spark, tmp_path):
+    spark.createDataFrame([("orchard", 9), ("orchards", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().sparkPlan().toString()
+    assert {tuple(r) for r in near.collect()} == {("orchard", 9, "orchards", 3), ("orchards", 3, "orchard", 9)}
+
+
 def test_minhash_groups_match_all_pairs(spark, tmp_path, monkeypatch):
     rng = random.Random(11)
     vocabulary, texts = [f"w{i}" for i in range(4000)], []
